@@ -1,11 +1,14 @@
 """Grouped arg-max with a deterministic winner.
 
 ``best_per_key`` keeps, for each key, the item holding the largest score, ties
-going to the smallest item. It is one aggregate of ``min(struct(-score, item))``,
-so Spark computes a partial result in every map task before the shuffle and a
-key holding a third of all rows still sends one row per task across the
-network. Null and NaN scores never compete; a key left without scores gives no
-row. The result does not depend on row order or partitioning.
+going to the smallest item. It is two hash aggregates: first the smallest item
+per (key, score), then, per key, the item of the largest score -- which is now
+unique within the key, so ``max_by`` has exactly one candidate. Both phases
+aggregate partially in the map tasks, so a key holding a third of all rows
+sends only a few rows per task across the network, and the first shuffle
+spreads a hot key over reducers by score. Null and NaN scores never compete;
+a key left without scores gives no row. The result does not depend on row
+order or partitioning.
 """
 
 from __future__ import annotations
@@ -22,11 +25,8 @@ def usable(score: Column) -> Column:
 def best_per_key(df: DataFrame, key: str, item: str, score: str,
                  keep_score: bool = False) -> DataFrame:
     """One row per ``key``: the ``item`` with the largest ``score`` (ties: smallest item)."""
-    best = F.min(F.struct((-F.col(score)).alias("neg_score"), F.col(item).alias("item")))
-    out = (df.where(usable(F.col(score)))
-             .groupBy(key)
-             .agg(best.alias("best")))
-    cols = [F.col(key), F.col("best.item").alias(item)]
-    if keep_score:
-        cols.append((-F.col("best.neg_score")).alias(score))
-    return out.select(*cols)
+    per_score = (df.where(usable(F.col(score)))
+                   .groupBy(key, score).agg(F.min(item).alias(item)))
+    best = per_score.groupBy(key).agg(F.max_by(item, score).alias(item), F.max(score).alias(score))
+    cols = [key, item] + ([score] if keep_score else [])
+    return best.select(*cols)
