@@ -19,9 +19,13 @@ from reelstat.sources import tables
 YEAR_AT_END = r"\(([0-9]{4})(-[0-9]{4})?\)$"
 
 
-def newest_rows(movies: DataFrame) -> DataFrame:
-    """``movie_id, title, genres (raw string), line_no`` of each id's newest line."""
-    return newest_per_key(movies, "movie_id", "line_no", ["title", "genres", "line_no"])
+def newest_rows(movies: DataFrame, columns: tuple = ("title", "genres", "line_no")) -> DataFrame:
+    """``movie_id`` and ``columns`` of each id's newest line (genres as the raw string).
+
+    Only the named columns travel through the aggregate, so a lookup that needs
+    the title alone never reads or shuffles the genres.
+    """
+    return newest_per_key(movies, "movie_id", "line_no", list(columns))
 
 
 def movie_catalogue(movies: DataFrame) -> DataFrame:
@@ -32,32 +36,32 @@ def movie_catalogue(movies: DataFrame) -> DataFrame:
 
 def titles(movies: DataFrame) -> DataFrame:
     """``movie_id, title`` of the newest row per id (the lookup for reports)."""
-    return newest_rows(movies).select("movie_id", "title")
+    return newest_rows(movies, ("title",))
 
 
 def catalogue_genres(movies: DataFrame) -> DataFrame:
     """``movie_id, genre``: each real genre of each catalogue movie once."""
-    return (newest_rows(movies)
+    return (newest_rows(movies, ("genres",))
             .select("movie_id", F.explode(G.distinct_genres(F.col("genres"))).alias("genre")))
 
 
 def movie_genres(movies: DataFrame) -> DataFrame:
     """One row per listed piece with its 1-based position; the placeholder is a piece."""
-    return (newest_rows(movies)
+    return (newest_rows(movies, ("genres",))
             .select("movie_id", F.posexplode(G.genre_list(F.col("genres"))).alias("pos", "genre"))
             .select("movie_id", (F.col("pos") + 1).cast("int").alias("genre_no"), "genre"))
 
 
 def genre_counts(movies: DataFrame) -> DataFrame:
     """Listings per real genre over the catalogue; a genre listed twice counts twice."""
-    return (newest_rows(movies)
+    return (newest_rows(movies, ("genres",))
             .select(F.explode(G.real_genres(F.col("genres"))).alias("genre"))
             .groupBy("genre").agg(F.count(F.lit(1)).alias("n_movies")))
 
 
 def movies_by_genre(movies: DataFrame, genre: str = "Film-Noir") -> DataFrame:
     """Catalogue movies listing ``genre`` exactly, one row per matching piece."""
-    return (newest_rows(movies)
+    return (newest_rows(movies, ("title", "genres"))
             .select("movie_id", "title", F.explode(G.genre_list(F.col("genres"))).alias("piece"))
             .where(F.col("piece") == F.lit(genre))
             .select(F.lit(genre).alias("genre"), "movie_id", "title"))
@@ -70,7 +74,7 @@ def release_year(title):
 
 
 def movies_per_year(movies: DataFrame) -> DataFrame:
-    return (newest_rows(movies)
+    return (newest_rows(movies, ("title",))
             .select(release_year(F.col("title")).alias("year"))
             .groupBy("year").agg(F.count(F.lit(1)).alias("n_movies")))
 
@@ -96,7 +100,7 @@ def genre_pair_counts(movies: DataFrame) -> DataFrame:
     Pairs are formed within one movie's own genre list, which is a handful of
     items, so this never pairs rows across movies.
     """
-    g = (newest_rows(movies)
+    g = (newest_rows(movies, ("genres",))
          .select(F.array_sort(G.distinct_genres(F.col("genres"))).alias("g"))
          .where(F.size("g") >= 2))
     pairs = g.select(F.explode(F.expr(
@@ -109,7 +113,7 @@ def genre_pair_counts(movies: DataFrame) -> DataFrame:
 
 def title_word_count(movies: DataFrame) -> DataFrame:
     """Word frequency over catalogue titles, with the number of titles holding each."""
-    w = (newest_rows(movies).where(F.col("title").isNotNull())
+    w = (newest_rows(movies, ("title",)).where(F.col("title").isNotNull())
          .select("movie_id", F.explode(words(F.col("title"))).alias("word")))
     per_movie = w.groupBy("word", "movie_id").agg(F.count(F.lit(1)).alias("c"))
     return per_movie.groupBy("word").agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("n_movies"))

@@ -17,9 +17,9 @@ from reelstat.operators.lookup import with_columns_of
 from reelstat.plans.catalogue import catalogue_genres, titles
 from reelstat.sources import tables
 
-# Movies per chunk when a like count's titles are joined: chunks are ranges of
-# movie ids, so they are ordered like the ids and hold at most this many rows.
-TITLE_CHUNK = 4096
+# Chunks of movie ids when a like count's titles are joined: ids shifted right
+# by this many bits, so chunks are ordered like the ids and hold at most 4096.
+TITLE_CHUNK_BITS = 12
 
 
 def top_user_per_movie(ratings: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def titles_by_likes(likes: DataFrame, movie_titles: DataFrame, separator: str =
     A movie without a catalogue title contributes the text ``null``.
     """
     with_t = with_columns_of(likes, movie_titles, "movie_id", ["title"])
-    chunk = F.floor(F.col("movie_id") / TITLE_CHUNK)
+    chunk = F.shiftright(F.col("movie_id"), TITLE_CHUNK_BITS)
     out = ordered_text(with_t, "likes", "movie_id", "title", separator, chunk, null_text="null")
     return out.select("likes", F.col("text").alias("titles")).orderBy("likes")
 

@@ -52,7 +52,7 @@ def user_genre_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def user_genre_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     pairs = _user_movie(ratings)
-    known = newest_rows(movies).select("movie_id")
+    known = movies.select("movie_id").distinct()
     totals = pairs.join(known, "movie_id", "left_semi").groupBy("user_id").agg(F.sum("c").alias("total"))
     return (user_genre_counts(ratings, movies).join(totals, "user_id")
             .select("user_id", "genre", "n_ratings", (F.col("n_ratings") / F.col("total")).alias("share"),
@@ -76,7 +76,7 @@ def top_movies_per_genre(ratings: DataFrame, movies: DataFrame, k: int = 10) ->
 
 
 def avg_rating_by_decade(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    years = (newest_rows(movies).select("movie_id", release_year(F.col("title")).alias("year"))
+    years = (newest_rows(movies, ("title",)).select("movie_id", release_year(F.col("title")).alias("year"))
              .where(F.col("year").isNotNull()))
     per_movie = _usable_sums(ratings, ["movie_id"])
     return (per_movie.join(years, "movie_id")

@@ -15,17 +15,22 @@ from pyspark.sql import functions as F
 from reelstat.functions import lines as L
 from reelstat.functions.words import words
 from reelstat.operators.gather import ordered_text
+from reelstat.operators.ranking import global_row_number
 from reelstat.sources import tables
 
 
-def _chunked_by_path(files: DataFrame) -> DataFrame:
-    """Add ``chunk``: a range bucket of ``path``, ordered like the paths.
+# Files per chunk when one line number's (or offset's) lines are gathered.
+FILES_PER_CHUNK = 1024
 
-    Range partitioning samples the paths to cut them into contiguous, balanced
-    ranges, so the partition number is a bounded, order-preserving bucket.
+
+def path_chunks(files: DataFrame) -> DataFrame:
+    """``path, chunk``: consecutive runs of ``FILES_PER_CHUNK`` paths in path order.
+
+    Built from the paths alone (the scan reads no bodies) with a distributed
+    global row number, so chunks are ordered like the paths and bounded.
     """
-    n = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return files.repartitionByRange(n, "path").withColumn("chunk", F.spark_partition_id())
+    ranked = global_row_number(files.select("path"), [F.col("path")], "file_no")
+    return ranked.select("path", F.floor((F.col("file_no") - 1) / FILES_PER_CHUNK).cast("long").alias("chunk"))
 
 
 def numbered_lines(files: DataFrame) -> DataFrame:
@@ -58,16 +63,12 @@ def _bracketed(df: DataFrame, key: str) -> DataFrame:
 
 def lines_by_number(files: DataFrame) -> DataFrame:
     """Per line number, the lines of all files with that number, in path order."""
-    chunked = _chunked_by_path(files)
-    numbered = chunked.select("path", "chunk",
-                              F.posexplode(L.values(F.col("body"))).alias("line_no", "value"))
-    return _bracketed(numbered.withColumn("line_no", F.col("line_no").cast("long")), "line_no")
+    return _bracketed(numbered_lines(files).join(path_chunks(files), "path"), "line_no")
 
 
 def lines_by_offset(files: DataFrame) -> DataFrame:
     """Per byte offset, the lines of all files starting there, in path order."""
-    offsets = line_byte_offsets(_chunked_by_path(files), keep=("chunk",))
-    return _bracketed(offsets, "byte_offset")
+    return _bracketed(line_byte_offsets(files).join(path_chunks(files), "path"), "byte_offset")
 
 
 def word_count(files: DataFrame) -> DataFrame:
@@ -118,17 +119,30 @@ def inverted_index(files: DataFrame) -> DataFrame:
 def duplicate_files(files: DataFrame) -> DataFrame:
     """Paths whose body equals another path's body, with the group's smallest path.
 
-    Bodies are fingerprinted (SHA-256 and length) so that only files whose
-    fingerprint repeats are compared in full; grouping those by the body
-    itself keeps the answer exact.
+    Bodies are fingerprinted (SHA-256 and byte length) where they are read, and
+    the grouping shuffles only fingerprints and paths. Bodies of files whose
+    fingerprint is shared are then read again through a semi join on the
+    shared fingerprints, and a group is confirmed exact when its smallest and
+    largest body are equal (partial aggregates: one body per group and task).
+    A group failing that check (a hash collision) is split by grouping on the
+    bodies themselves, so the answer is exact either way.
     """
-    fp = files.select("path", F.sha2("body", 256).alias("h"), F.octet_length("body").alias("len"))
-    shared = fp.groupBy("h", "len").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") >= 2)
-    candidates = fp.join(shared.select("h", "len"), ["h", "len"], "left_semi").select("path")
-    bodies = files.join(candidates, "path", "left_semi")
-    groups = (bodies.groupBy("body").agg(F.min("path").alias("original"), F.count(F.lit(1)).alias("n_copies"))
-                    .where(F.col("n_copies") >= 2))
-    return bodies.join(groups, "body").select("path", "original", "n_copies")
+    key = ["h", "len"]
+
+    def fingerprinted(cols):
+        return files.select(*cols, F.sha2("body", 256).alias("h"), F.octet_length("body").alias("len"))
+
+    fp = fingerprinted(["path"])
+    shared = (fp.groupBy(*key).agg(F.count(F.lit(1)).alias("n_copies"), F.min("path").alias("original"))
+                .where(F.col("n_copies") >= 2))
+    candidates = fingerprinted(["path", "body"]).join(shared.select(*key), key, "left_semi")
+    check = candidates.groupBy(*key).agg((F.min("body") == F.max("body")).alias("same"))
+    exact = (fp.join(shared.join(check.where(F.col("same")), key), key)
+               .select("path", "original", "n_copies"))
+    collided = candidates.join(check.where(~F.col("same")), key, "left_semi").select("path", "body")
+    split = (collided.groupBy("body").agg(F.min("path").alias("original"), F.count(F.lit(1)).alias("n_copies"))
+                     .where(F.col("n_copies") >= 2))
+    return exact.unionByName(collided.join(split, "body").select("path", "original", "n_copies"))
 
 
 def repeated_lines(files: DataFrame) -> DataFrame:

@@ -78,3 +78,10 @@ def test_median_even_and_odd(spark):
                                 (1, 2, 3.0, 0), (2, 2, None, 0), (3, 2, float("nan"), 0)], RATINGS)
     assert rows(R.median_rating_per_movie(df), "movie_id", "median_rating", "n_ratings") == [
         (1, 3.0, 4), (2, 3.0, 1)]
+
+
+def test_duplicate_files_exact(spark):
+    files = spark.createDataFrame([("a", "x\n"), ("b", "x\n"), ("c", "x"), ("d", ""), ("e", ""), ("f", "X\n")],
+                                  "path string, body string")
+    assert rows(text.duplicate_files(files), "path", "original", "n_copies") == [
+        ("a", "a", 2), ("b", "a", 2), ("d", "d", 2), ("e", "d", 2)]
