@@ -47,20 +47,42 @@ def rolling_movie_counts(ratings: DataFrame) -> DataFrame:
 def user_sessions(ratings: DataFrame) -> DataFrame:
     """Sessions of each user's distinct rows, split where a gap exceeds 30 minutes.
 
-    Built on Spark's session windows: each map task merges its own rows into
-    sessions before the shuffle, so a bulk account's many rows reach the
-    reducer as a few partial sessions. With whole-second times, a window gap of
-    1801 seconds keeps a gap of exactly 1800 inside one session.
+    A bulk account can hold a large share of all rows, so sessions are never
+    built from all of one user's rows on one task:
+
+    1. Rows are sessionised within (user, UTC day) with Spark's session
+       windows, in parallel over days. Spark merges a row into a session when
+       it comes at most the gap after the session's last row, so a gap of
+       exactly 1800 seconds continues the session.
+    2. Only sessions within a gap of a day boundary can continue across it;
+       those few are stitched with a session window whose gap is each partial
+       session's own length plus 1800 seconds.
+    3. Sessions are numbered from per-(user, day) counts: a running sum over
+       the user's days plus the position within the day.
     """
-    rows = ratings.where(F.col("ts").isNotNull()).select("user_id", "movie_id", "rating", "ts").distinct()
-    gap = f"{SESSION_GAP_SECONDS + 1} seconds"
-    sessions = (rows.withColumn("t", F.timestamp_seconds("ts"))
-                .groupBy("user_id", F.session_window("t", gap))
-                .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
-                     F.count(F.lit(1)).alias("n_ratings")))
-    w = Window.partitionBy("user_id").orderBy("start_ts")
-    return sessions.select("user_id", F.row_number().over(w).cast("int").alias("session_no"),
-                           "start_ts", "end_ts", "n_ratings")
+    gap = SESSION_GAP_SECONDS
+    rows = (ratings.where(F.col("ts").isNotNull()).select("user_id", "movie_id", "rating", "ts").distinct()
+            .withColumn("day", F.floor(F.col("ts") / SECONDS_PER_DAY)))
+    partial = (rows.groupBy("user_id", "day", F.session_window(F.timestamp_seconds("ts"), f"{gap} seconds"))
+               .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("n_ratings"))
+               .select("user_id", "day", "start_ts", "end_ts", "n_ratings"))
+    day_start = F.col("day") * SECONDS_PER_DAY
+    edge = (F.col("start_ts") <= day_start + gap) | (F.col("end_ts") >= day_start + SECONDS_PER_DAY - gap)
+    interior = partial.where(~edge).select("user_id", "start_ts", "end_ts", "n_ratings")
+    span = F.concat((F.col("end_ts") - F.col("start_ts") + gap).cast("string"), F.lit(" seconds"))
+    stitched = (partial.where(edge)
+                .groupBy("user_id", F.session_window(F.timestamp_seconds("start_ts"), span))
+                .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"),
+                     F.sum("n_ratings").alias("n_ratings"))
+                .select("user_id", "start_ts", "end_ts", "n_ratings"))
+    sessions = interior.unionByName(stitched).withColumn("day", F.floor(F.col("start_ts") / SECONDS_PER_DAY))
+    per_day = sessions.groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("k"))
+    before = per_day.select("user_id", "day", (F.sum("k").over(Window.partitionBy("user_id").orderBy("day")) - F.col("k"))
+                            .alias("before"))
+    within = F.row_number().over(Window.partitionBy("user_id", "day").orderBy("start_ts"))
+    return (sessions.withColumn("pos", within).join(before, ["user_id", "day"])
+            .select("user_id", (F.col("before") + F.col("pos")).cast("int").alias("session_no"),
+                    "start_ts", "end_ts", F.col("n_ratings").cast("long")))
 
 
 def user_cohort_retention(ratings: DataFrame) -> DataFrame:

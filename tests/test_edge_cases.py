@@ -85,3 +85,14 @@ def test_duplicate_files_exact(spark):
                                   "path string, body string")
     assert rows(text.duplicate_files(files), "path", "original", "n_copies") == [
         ("a", "a", 2), ("b", "a", 2), ("d", "d", 2), ("e", "d", 2)]
+
+
+def test_sessions_cross_day_boundaries(spark):
+    from reelstat.plans import activity
+
+    day = 86400
+    ts = [day - 100, day + 1700, day + 3501, 2 * day - 10, 2 * day + 1790, 2 * day + 3590, 5 * day]
+    df = spark.createDataFrame([(1, i, 1.0, t) for i, t in enumerate(ts)] + [(1, 0, 1.0, day - 100)], RATINGS)
+    got = rows(activity.user_sessions(df), "session_no", "start_ts", "end_ts", "n_ratings")
+    assert got == [(1, day - 100, day + 1700, 2), (2, day + 3501, day + 3501, 1),
+                   (3, 2 * day - 10, 2 * day + 3590, 3), (4, 5 * day, 5 * day, 1)]
