@@ -35,3 +35,17 @@ def ordered_text(df: DataFrame, key: str, order: str, value: str, separator: str
                      F.sum("__n").alias("n_items"))
                 .select(F.col(key), F.array_join(F.col("__parts.__text"), separator).alias("text"),
                         F.col("n_items")))
+
+
+def ordered_array(df: DataFrame, key: str, order: str, chunk: Column) -> DataFrame:
+    """One row per ``key`` with ``items``: the distinct ``order`` values, sorted.
+
+    As ``ordered_text``, each chunk (monotone in ``order``) is collected and
+    sorted on its own task, and the final row concatenates the sorted chunks.
+    """
+    part = (df.select(F.col(key), chunk.alias("__chunk"), F.col(order).alias("__v"))
+              .groupBy(key, "__chunk")
+              .agg(F.array_sort(F.collect_set("__v")).alias("__items")))
+    return (part.groupBy(key)
+                .agg(F.array_sort(F.collect_list(F.struct("__chunk", "__items"))).alias("__parts"))
+                .select(F.col(key), F.flatten(F.col("__parts.__items")).alias("items")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelstat.functions import lines as L
 from reelstat.functions.words import words
-from reelstat.operators.gather import ordered_text
+from reelstat.operators.gather import ordered_array, ordered_text
 from reelstat.operators.ranking import global_row_number
 from reelstat.sources import tables
 
@@ -111,9 +111,15 @@ def tf_idf(files: DataFrame) -> DataFrame:
 
 
 def inverted_index(files: DataFrame) -> DataFrame:
+    """Per word, every file holding it, sorted by path.
+
+    The list of a very common word holds nearly every path; it is built from
+    path-ordered chunks sorted on separate tasks, then concatenated.
+    """
     pairs = files.select("path", F.explode(F.array_distinct(words(F.col("body")))).alias("word"))
-    return (pairs.groupBy("word").agg(F.array_sort(F.collect_list("path")).alias("paths"))
-                 .select("word", "paths", F.size("paths").cast("long").alias("n_files")))
+    chunked = pairs.join(path_chunks(files), "path")
+    return (ordered_array(chunked, "word", "path", F.col("chunk"))
+            .select("word", F.col("items").alias("paths"), F.size("items").cast("long").alias("n_files")))
 
 
 def duplicate_files(files: DataFrame) -> DataFrame:
