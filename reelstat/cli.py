@@ -68,6 +68,10 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("movie_catalogue")
     p.add_argument("movies")
     p.add_argument("catalogue")
+    p = sub.add_parser("rating_model")
+    p.add_argument("ratings")
+    p.add_argument("model", help="folder to save the trained model in")
+    p.add_argument("predictions", help="folder for the held-out predictions (Parquet)")
     p = sub.add_parser("merge_rating_exports")
     p.add_argument("lines")
     p.add_argument("store")
@@ -94,6 +98,13 @@ def main(argv: list[str] | None = None) -> None:
         reports.write_ratings_by_month(readers.ratings(spark, args.ratings), args.output)
     elif args.job == "movie_catalogue":
         reports.upsert_catalogue(spark, readers.movies(spark, args.movies), args.catalogue)
+    elif args.job == "rating_model":
+        from reelstat.plans import models
+
+        ratings = readers.ratings(spark, args.ratings)
+        models.rating_model(ratings, args.model).write.mode("errorifexists").parquet(args.predictions)
+        err = models.test_error(ratings).first()
+        print(f"test rmse {err.rmse:.6f}, mean-rating baseline {err.baseline_rmse:.6f}")
     elif args.job == "merge_rating_exports":
         initial = readers.ratings(spark, args.initial_store) if args.initial_store else None
         reports.merge_into_store(spark, args.store, readers.rating_lines(spark, args.lines), initial)
