@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reelstat.operators.argmax import usable
 from reelstat.operators.lookup import with_columns_of
 from reelstat.operators.quantiles import exact_median
+from reelstat.operators.ranking import global_row_number
 from reelstat.plans.catalogue import titles
 from reelstat.sources import tables
 
@@ -166,16 +167,16 @@ def user_centered_ratings(ratings: DataFrame) -> DataFrame:
 def movie_popularity_rank(ratings: DataFrame) -> DataFrame:
     """Dense rank of each movie by row count, with its share of all rows.
 
-    Ranks come from the distinct count values, which are far fewer than the
-    movies (at most about the square root of twice the row count), so the
-    ordered window runs over that small table, not over every movie.
+    The dense rank of a count is its position among the distinct count values,
+    numbered with a distributed global row number (no single-task window),
+    then joined back to the movies by count.
     """
     counts = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"))
     total = ratings.select(F.count(F.lit(1))).scalar()
-    levels = counts.select("n_ratings").distinct()
-    ranked = levels.withColumn("dense_rank", F.row_number().over(Window.orderBy(F.col("n_ratings").desc())).cast("int"))
-    return (counts.join(ranked, "n_ratings")
-                  .select("movie_id", "n_ratings", "dense_rank", (F.col("n_ratings") / total).alias("pct")))
+    levels = global_row_number(counts.select("n_ratings").distinct(), [F.col("n_ratings").desc()], "dense_rank")
+    return (counts.join(levels, "n_ratings")
+                  .select("movie_id", "n_ratings", F.col("dense_rank").cast("int"),
+                          (F.col("n_ratings") / total).alias("pct")))
 
 
 def top_movies_by_avg(ratings: DataFrame, movies: DataFrame, min_votes: int = 50, k: int = 100) -> DataFrame:
