@@ -75,11 +75,13 @@ def sample_ratings_per_movie(ratings: DataFrame, fraction: float = 0.01, seed: i
     u = (F.abs(h % 1_000_000_007) / 1_000_000_007.0)
     scored = ratings.withColumn("__u", u)
     sampled = scored.where(F.col("__u") < fraction)
+    # One hash aggregate: the smallest hash and, by it, that row's columns. Only
+    # identical rows share a hash, so the columns always come from one row.
     floor_row = (scored.groupBy("movie_id")
-                 .agg(F.min(F.struct("__u", "user_id", "rating", "ts")).alias("m"))
-                 .where(F.col("m.__u") >= fraction)
-                 .select(F.col("m.user_id").alias("user_id"), "movie_id", F.col("m.rating").alias("rating"),
-                         F.col("m.ts").alias("ts")))
+                 .agg(F.min("__u").alias("__u"), F.min_by("user_id", "__u").alias("user_id"),
+                      F.min_by("rating", "__u").alias("rating"), F.min_by("ts", "__u").alias("ts"))
+                 .where(F.col("__u") >= fraction)
+                 .select("user_id", "movie_id", "rating", "ts"))
     return sampled.select("user_id", "movie_id", "rating", "ts").unionByName(floor_row)
 
 
