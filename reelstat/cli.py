@@ -38,6 +38,23 @@ JOBS = {
 INPUTS = {"top_title_per_user": ["ratings", "movies"]}
 
 
+def _streams():
+    from reelstat.streaming import jobs
+
+    return {
+        "stream_word_count": jobs.run_word_count,
+        "stream_movie_stats": jobs.run_movie_stats,
+        "stream_favourites": jobs.run_favourites,
+        "stream_dedupe_ratings": jobs.run_dedupe,
+        "stream_rating_load": jobs.run_incremental_load,
+        "stream_hourly_counts": jobs.run_hourly_counts,
+        "stream_quarantine": jobs.run_quarantine,
+    }
+
+
+STREAMS = _streams()
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="reelstat")
     sub = parser.add_subparsers(dest="job", required=True)
@@ -76,6 +93,13 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("lines")
     p.add_argument("store")
     p.add_argument("--initial-store", default=None)
+    for name in STREAMS:
+        p = sub.add_parser(name, help="process landed files, then stop (or keep running with --follow)")
+        p.add_argument("landing")
+        p.add_argument("output")
+        p.add_argument("checkpoint")
+        p.add_argument("--files-per-batch", type=int, default=None)
+        p.add_argument("--follow", action="store_true")
     args = parser.parse_args(argv)
 
     spark = session.build_session(f"reelstat-{args.job}")
@@ -105,6 +129,11 @@ def main(argv: list[str] | None = None) -> None:
         models.rating_model(ratings, args.model).write.mode("errorifexists").parquet(args.predictions)
         err = models.test_error(ratings).first()
         print(f"test rmse {err.rmse:.6f}, mean-rating baseline {err.baseline_rmse:.6f}")
+    elif args.job in STREAMS:
+        q = STREAMS[args.job](spark, args.landing, args.output, args.checkpoint,
+                              files_per_batch=args.files_per_batch, once=not args.follow)
+        if args.follow:
+            q.awaitTermination()
     elif args.job == "merge_rating_exports":
         initial = readers.ratings(spark, args.initial_store) if args.initial_store else None
         reports.merge_into_store(spark, args.store, readers.rating_lines(spark, args.lines), initial)
