@@ -59,3 +59,18 @@ def test_words_match_python(spark, bodies):
         tokens = re.split(r"[ \t\n\x0b\f\r]+", b)
         want.append([w for w in (re.sub(r"[^a-z0-9]", "", t.lower()) for t in tokens) if w])
     assert got == want
+
+
+def test_global_row_number_without_exchange_reuse(spark):
+    from reelstat.operators.ranking import global_row_number
+
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = spark.range(0, 5000).select((F.col("id") * 7919 % 5003).alias("k"), (F.col("id") % 3).alias("t"))
+        got = global_row_number(df, [F.col("k").desc(), F.col("t")], "rn").collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    want = sorted(((r.k, r.t) for r in df.collect()), key=lambda x: (-x[0], x[1]))
+    assert sorted(got, key=lambda r: r.rn) == sorted(got, key=lambda r: (-r.k, r.t))
+    assert [r.rn for r in sorted(got, key=lambda r: r.rn)] == list(range(1, 5001))
+    assert [(r.k, r.t) for r in sorted(got, key=lambda r: r.rn)] == want
