@@ -96,3 +96,13 @@ def test_sessions_cross_day_boundaries(spark):
     got = rows(activity.user_sessions(df), "session_no", "start_ts", "end_ts", "n_ratings")
     assert got == [(1, day - 100, day + 1700, 2), (2, day + 3501, day + 3501, 1),
                    (3, 2 * day - 10, 2 * day + 3590, 3), (4, 5 * day, 5 * day, 1)]
+
+
+def test_catalogue_csv_later_line_wins(spark, tmp_path):
+    p = tmp_path / "movies.csv"
+    p.write_text('movieId,title,genres\n7,"Old, The (1990)",Drama\n8,Other (2000),Comedy\n'
+                 '7,"New, The (1991)",Drama|Drama\n', encoding="utf-8")
+    movies = readers.movies(spark, str(p))
+    got = rows(catalogue.movie_catalogue(movies), "movie_id", "title")
+    assert got == [(7, "New, The (1991)"), (8, "Other (2000)")]
+    assert rows(catalogue.genre_counts(movies), "genre", "n_movies") == [("Comedy", 1), ("Drama", 2)]
