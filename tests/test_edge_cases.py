@@ -51,7 +51,7 @@ def test_missing_title_and_repeated_ids(spark):
 
 
 def test_offsets_count_crlf_and_bom(spark):
-    files = spark.createDataFrame([("p", "﻿ab\r\ncd\r\n"), ("q", "")], "path string, body string")
+    files = spark.createDataFrame([("p", "\ufeffab\r\ncd\r\n"), ("q", "")], "path string, body string")
     got = rows(text.line_byte_offsets(files), "path", "byte_offset", "n_bytes", "value")
     assert got == [("p", 3, 3, "ab"), ("p", 7, 3, "cd")]
     assert rows(text.numbered_lines(files), "path", "line_no", "value") == [("p", 0, "ab"), ("p", 1, "cd")]
