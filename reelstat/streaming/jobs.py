@@ -117,26 +117,35 @@ EVENT = ["user_id", "movie_id", "rating", "ts"]
 
 def run_dedupe(spark: SparkSession, landing: str, output: str, checkpoint: str,
                files_per_batch: int | None = None, once: bool = True):
-    """Append each rating event once, keeping its first occurrence.
-
-    Within a batch the earliest (file, line_no) of an event is kept; events
-    already in the loaded table (earlier batches) are dropped by an anti join.
+    """Append each rating event once, carrying its first occurrence.
+
+    A streaming aggregate keeps, per event, its earliest (file, line_no) in
+    Spark's state store, so a batch costs time in proportion to the batch,
+    not to everything loaded before. Files arrive in path order, so an event
+    is new in a batch exactly when its earliest file comes after every
+    earliest file published by earlier batches; events seen before are
+    re-emitted by the aggregate with an older file and are skipped.
     """
     lines = export_line_stream(spark, landing, files_per_batch)
-    valid = _valid(lines).select(*LOADED_COLUMNS)
+    first = (_valid(lines).groupBy(*EVENT)
+             .agg(F.min(F.struct("file", "line_no")).alias("f"))
+             .select(F.col("f.file").alias("file"), F.col("f.line_no").alias("line_no"), *EVENT))
+    progress = f"{output}/_progress"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        first = (batch.groupBy(*EVENT).agg(F.min(F.struct("file", "line_no")).alias("f"))
-                 .select("f.file", "f.line_no", *EVENT))
-        seen = publish.read_appended(spark, output, LOADED, before=batch_id).select(*EVENT)
-        cond = [first[c].eqNullSafe(seen[c]) for c in EVENT]
-        fresh = first.join(seen, cond, "left_anti")
-        publish.write_batch(fresh, output, batch_id)
-    return _start(valid, checkpoint, sink, once, mode="append")
+        done = publish.read_appended(spark, progress, "last_file string", before=batch_id)
+        last = done.agg(F.max("last_file")).first()[0]
+        fresh = batch if last is None else batch.where(F.col("file") > F.lit(last))
+        fresh = fresh.persist()
+        publish.write_batch(fresh, f"{output}/rows", batch_id)
+        publish.write_batch(fresh.agg(F.max("file").alias("last_file")).where(F.col("last_file").isNotNull()),
+                            progress, batch_id)
+        fresh.unpersist()
+    return _start(first, checkpoint, sink, once, mode="update")
 
 
 def read_loaded(spark: SparkSession, output: str) -> DataFrame:
-    return publish.read_appended(spark, output, LOADED)
+    return publish.read_appended(spark, f"{output}/rows", LOADED)
 
 
 # -- incremental load --------------------------------------------------------------
