@@ -106,3 +106,11 @@ def test_catalogue_csv_later_line_wins(spark, tmp_path):
     got = rows(catalogue.movie_catalogue(movies), "movie_id", "title")
     assert got == [(7, "New, The (1991)"), (8, "Other (2000)")]
     assert rows(catalogue.genre_counts(movies), "genre", "n_movies") == [("Comedy", 1), ("Drama", 2)]
+
+
+def test_catalogue_csv_later_file_wins(spark, tmp_path):
+    (tmp_path / "export-2019.csv").write_text("movieId,title,genres\n1,A (1990),X\n2,B (1991),Y\n", encoding="utf-8")
+    (tmp_path / "export-2020.csv").write_text("movieId,title,genres\n1,A2 (1990),X\n", encoding="utf-8")
+    movies = readers.movies(spark, str(tmp_path))
+    assert sorted(r.line_no for r in movies.collect()) == [0, 1, 2]
+    assert rows(catalogue.movie_catalogue(movies), "movie_id", "title") == [(1, "A2 (1990)"), (2, "B (1991)")]
