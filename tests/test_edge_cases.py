@@ -67,6 +67,8 @@ def test_strict_ratings_csv(spark, tmp_path):
         p.write_text(bad, encoding="utf-8")
         with pytest.raises(Exception):
             readers.ratings(spark, str(p)).collect()
+        with pytest.raises(Exception):
+            readers.ratings(spark, str(p)).select("rating").collect()
     header_only = tmp_path / "h.csv"
     header_only.write_text("userId,movieId,rating,timestamp\n", encoding="utf-8")
     empty = readers.ratings(spark, str(header_only))
