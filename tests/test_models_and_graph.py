@@ -74,3 +74,17 @@ def test_recommendations_match_brute_force(spark):
         unseen = [m for m in range(1, 35) if m not in seen[u]]
         order = sorted(unseen, key=lambda m: (-(model.mean + bias.get(m, 0.0)), m))[:4]
         assert [m for _, m in sorted(got[u])] == order
+
+
+def test_taste_clusters_cover_every_profiled_user(spark):
+    d = tables_dir("sf0.01")
+    ratings, movies = tables.ratings(spark, d), tables.movies(spark, d)
+    clusters = models.user_taste_clusters(ratings, movies, k=4)
+    from reelstat.plans.genres import user_genre_profile
+
+    users = user_genre_profile(ratings, movies).select("user_id").distinct()
+    assert clusters.count() == users.count()
+    assert clusters.join(users, "user_id", "left_anti").count() == 0
+    assert {r.cluster for r in clusters.select("cluster").distinct().collect()} <= {0, 1, 2, 3}
+    again = models.user_taste_clusters(ratings, movies, k=4)
+    assert clusters.exceptAll(again).count() == 0
