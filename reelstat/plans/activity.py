@@ -57,12 +57,15 @@ def user_sessions(ratings: DataFrame) -> DataFrame:
     2. Only sessions within a gap of a day boundary can continue across it;
        those few are stitched with a session window whose gap is each partial
        session's own length plus 1800 seconds.
-    3. Sessions are numbered from per-(user, day) counts: a running sum over
-       the user's days plus the position within the day.
+    3. Sessions are numbered per (user, day) -- at most 48 sessions start on
+       one day -- plus a running sum of session counts over the user's days.
     """
     gap = SESSION_GAP_SECONDS
-    rows = (ratings.where(F.col("ts").isNotNull()).select("user_id", "movie_id", "rating", "ts").distinct()
-            .withColumn("day", F.floor(F.col("ts") / SECONDS_PER_DAY)))
+    day = F.floor(F.col("ts") / SECONDS_PER_DAY)
+    # Clustering by (user, day) once serves both the de-duplication and the
+    # session aggregate, whose keys both contain (user, day).
+    rows = (ratings.where(F.col("ts").isNotNull()).select("user_id", "movie_id", "rating", "ts")
+            .withColumn("day", day).repartition("user_id", "day").distinct())
     partial = (rows.groupBy("user_id", "day", F.session_window(F.timestamp_seconds("ts"), f"{gap} seconds"))
                .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("n_ratings"))
                .select("user_id", "day", "start_ts", "end_ts", "n_ratings"))
@@ -76,13 +79,16 @@ def user_sessions(ratings: DataFrame) -> DataFrame:
                      F.sum("n_ratings").alias("n_ratings"))
                 .select("user_id", "start_ts", "end_ts", "n_ratings"))
     sessions = interior.unionByName(stitched).withColumn("day", F.floor(F.col("start_ts") / SECONDS_PER_DAY))
-    per_day = sessions.groupBy("user_id", "day").agg(F.count(F.lit(1)).alias("k"))
-    before = per_day.select("user_id", "day", (F.sum("k").over(Window.partitionBy("user_id").orderBy("day")) - F.col("k"))
-                            .alias("before"))
-    within = F.row_number().over(Window.partitionBy("user_id", "day").orderBy("start_ts"))
-    return (sessions.withColumn("pos", within).join(before, ["user_id", "day"])
-            .select("user_id", (F.col("before") + F.col("pos")).cast("int").alias("session_no"),
-                    "start_ts", "end_ts", F.col("n_ratings").cast("long")))
+    # Sessions are more than the gap apart, so at most 86400 / 1801 + 1 = 48
+    # start on one day: each (user, day) list is small and bounded.
+    per_day = (sessions.groupBy("user_id", "day")
+               .agg(F.array_sort(F.collect_list(F.struct("start_ts", "end_ts", "n_ratings"))).alias("s")))
+    running = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = per_day.withColumn("before", F.sum(F.size("s")).over(running) - F.size("s"))
+    return (numbered.select("user_id", "before", F.posexplode("s").alias("pos", "x"))
+            .select("user_id", (F.col("before") + F.col("pos") + 1).cast("int").alias("session_no"),
+                    F.col("x.start_ts").alias("start_ts"), F.col("x.end_ts").alias("end_ts"),
+                    F.col("x.n_ratings").cast("long").alias("n_ratings")))
 
 
 def user_cohort_retention(ratings: DataFrame) -> DataFrame:
