@@ -94,16 +94,25 @@ def dedupe_ratings(ratings: DataFrame) -> DataFrame:
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """Newest rating per (user, movie): largest ts (null oldest), then largest rating.
 
-    Ratings order null below NaN below every number, so the rating is mapped to
-    a rank that puts NaN above null and numbers above both.
+    Among rows with one ts, numbers beat NaN and NaN beats null. Two hash
+    aggregates share one shuffle by (user, movie): the best rating per
+    (user, movie, ts), then per pair the rating at the largest ts -- unique
+    after the first step, so ``max_by`` has one candidate -- or, when every ts
+    is null, the null-ts group's rating. The hot movie spreads over reducers
+    by user; only exact repeats would have collapsed before the shuffle.
     """
-    rank = F.when(F.col("rating").isNull(), F.lit(0)).when(F.isnan("rating"), F.lit(1)).otherwise(F.lit(2))
-    num = F.when(usable(F.col("rating")), F.col("rating")).otherwise(F.lit(0.0))
-    best = F.max(F.struct(F.coalesce(F.col("ts").isNotNull(), F.lit(False)).alias("has_ts"),
-                          F.col("ts").alias("t"), rank.alias("rk"), num.alias("num"),
-                          F.col("rating").alias("rating")))
-    return (ratings.groupBy("user_id", "movie_id").agg(best.alias("b"))
-                   .select("user_id", "movie_id", F.col("b.rating").alias("rating"), F.col("b.t").alias("ts")))
+    r = F.col("rating")
+    per_ts = (ratings.repartition("user_id", "movie_id")
+              .groupBy("user_id", "movie_id", "ts")
+              .agg(F.max(F.when(usable(r), r)).alias("num"), F.max(F.isnan(r)).alias("any_nan")))
+    best = F.coalesce(F.col("num"), F.when(F.col("any_nan"), F.lit(float("nan"))))
+    per_pair = (per_ts.select("user_id", "movie_id", "ts", best.alias("rating"))
+                .groupBy("user_id", "movie_id")
+                .agg(F.max("ts").alias("ts"), F.max_by("rating", "ts").alias("at_ts"),
+                     F.first(F.when(F.col("ts").isNull(), F.col("rating")), ignorenulls=True).alias("at_null")))
+    return per_pair.select("user_id", "movie_id",
+                           F.when(F.col("ts").isNotNull(), F.col("at_ts")).otherwise(F.col("at_null")).alias("rating"),
+                           "ts")
 
 
 def rating_distribution(ratings: DataFrame) -> DataFrame:
@@ -131,7 +140,7 @@ def ratings_quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         F.col("ts").isNull().cast("int").alias("null_ts"),
         F.coalesce((F.col("ts") < SPAN_START_TS) | (F.col("ts") >= SPAN_END_TS), F.lit(False))
          .cast("int").alias("ts_outside_span"))
-    per_row = flags.groupBy(*RATING_KEY).agg(
+    per_row = flags.repartition("user_id", "movie_id").groupBy(*RATING_KEY).agg(
         *[F.sum(c).alias(c) for c in ["rows", "null_rating", "nan_rating", "off_scale_rating",
                                       "null_ts", "ts_outside_span"]])
     per_pair = per_row.groupBy("user_id", "movie_id").agg(
