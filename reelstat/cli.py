@@ -31,8 +31,6 @@ JOBS = {
     "top_title_per_user": _pairs_job([readers.ratings, readers.movies], favourites.top_title_per_user,
                                      "user_id", "title"),
     "word_count": _pairs_job([readers.text_files], text.word_count, "word", "n"),
-    "lines_by_number": _pairs_job([readers.text_files], text.lines_by_number, "line_no", "lines"),
-    "lines_by_offset": _pairs_job([readers.text_files], text.lines_by_offset, "byte_offset", "lines"),
 }
 
 INPUTS = {"top_title_per_user": ["ratings", "movies"]}
@@ -63,6 +61,12 @@ def main(argv: list[str] | None = None) -> None:
         for label in INPUTS.get(name, ["input"]):
             p.add_argument(label)
         p.add_argument("output")
+    for name in ("lines_by_number", "lines_by_offset"):
+        p = sub.add_parser(name)
+        p.add_argument("input")
+        p.add_argument("output")
+        p.add_argument("--large-files", action="store_true",
+                       help="read lines split by split instead of each file whole")
     p = sub.add_parser("movies_by_genre")
     p.add_argument("movies")
     p.add_argument("output")
@@ -107,6 +111,14 @@ def main(argv: list[str] | None = None) -> None:
         labels = INPUTS.get(args.job, ["input"])
         args.inputs = [getattr(args, label) for label in labels]
         JOBS[args.job](spark, args)
+    elif args.job in ("lines_by_number", "lines_by_offset"):
+        key = "line_no" if args.job == "lines_by_number" else "byte_offset"
+        if args.large_files:
+            lines = readers.text_lines(spark, args.input).withColumnRenamed("file", "path")
+            df = text.gather_lines(lines.select("path", key, "value"), key)
+        else:
+            df = getattr(text, args.job)(readers.text_files(spark, args.input))
+        pairs.write_pairs(df, key, "lines", args.output)
     elif args.job == "movies_by_genre":
         df = catalogue.movies_by_genre(readers.movies(spark, args.movies), args.genre)
         pairs.write_pairs(df, "genre", "title", args.output, sort="movie_id")

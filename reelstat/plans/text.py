@@ -71,6 +71,16 @@ def lines_by_offset(files: DataFrame) -> DataFrame:
     return _bracketed(line_byte_offsets(files).join(path_chunks(files), "path"), "byte_offset")
 
 
+def gather_lines(lines: DataFrame, key: str) -> DataFrame:
+    """Bracketed, path-ordered lists per ``key`` from a ``path, <key>, value`` lines table.
+
+    Serves lines read split by split from files too large to hold whole
+    (``sources.readers.text_lines``).
+    """
+    chunks = path_chunks(lines.select("path").distinct())
+    return _bracketed(lines.join(chunks, "path"), key)
+
+
 def word_count(files: DataFrame) -> DataFrame:
     return (files.select(F.explode(words(F.col("body"))).alias("word"))
                  .groupBy("word").agg(F.count(F.lit(1)).alias("n")))

@@ -38,6 +38,10 @@ def test_pairs_jobs(spark, raw, tmp_path):
     cli.main(["lines_by_offset", str(raw / "docs"), str(tmp_path / "off")])
     assert lines(spark, tmp_path / "off") == ["0\t[Don't STOP, café, well-known]", "11\t[Stop]", "18\t[]",
                                               "19\t[stop --- 3.14]"]
+    cli.main(["lines_by_offset", str(raw / "docs"), str(tmp_path / "off2"), "--large-files"])
+    assert lines(spark, tmp_path / "off2") == lines(spark, tmp_path / "off")
+    cli.main(["lines_by_number", str(raw / "docs"), str(tmp_path / "num"), "--large-files"])
+    assert lines(spark, tmp_path / "num") == ["0\t[Don't STOP, café, well-known]", "1\t[, Stop]", "2\t[stop --- 3.14]"]
     with pytest.raises(Exception):
         cli.main(["word_count", str(raw / "docs"), str(tmp_path / "wc")])
 

@@ -116,3 +116,26 @@ def test_catalogue_csv_later_file_wins(spark, tmp_path):
     movies = readers.movies(spark, str(tmp_path))
     assert sorted(r.line_no for r in movies.collect()) == [0, 1, 2]
     assert rows(catalogue.movie_catalogue(movies), "movie_id", "title") == [(1, "A2 (1990)"), (2, "B (1991)")]
+
+
+def test_text_lines_across_splits_with_bom_and_crlf(spark, tmp_path):
+    big = "".join(f"row {i} naïve\r\n" if i % 4 else f"row {i}\n" for i in range(30000))
+    (tmp_path / "a.txt").write_bytes(b"\xef\xbb\xbf" + big.encode("utf-8"))
+    (tmp_path / "b.txt").write_bytes("x\n\ny".encode("utf-8"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        got = readers.text_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    files = {}
+    for r in got:
+        files.setdefault(r.file.rsplit("/", 1)[1], []).append(r)
+    for name, data, start in [("a.txt", big.encode("utf-8"), 3), ("b.txt", b"x\n\ny", 0)]:
+        pieces = data.split(b"\n")
+        if data.endswith(b"\n"):
+            pieces = pieces[:-1]
+        want, offset = [], start
+        for i, p in enumerate(pieces):
+            want.append((i, offset, len(p), p.decode("utf-8").removesuffix("\r")))
+            offset += len(p) + 1
+        assert sorted((r.line_no, r.byte_offset, r.n_bytes, r.value) for r in files[name]) == want
