@@ -88,19 +88,46 @@ def merge_rating_exports(store: DataFrame, lines: DataFrame) -> DataFrame:
 
     Largest ts wins, null oldest; on equal ts an export row beats a store row;
     among export rows the later file, then the larger line_no; among store rows
-    the largest rating, null and NaN lowest. One aggregate with a partial phase.
+    the largest rating, null and NaN lowest (NaN above null).
+
+    Export files are ranked once (one row per file), so "later file, then
+    larger line" is one long key: the file's rank above bit 32, the line
+    number (below 2^32 within one export file) beneath it. Everything else is hash aggregates that
+    share a single shuffle by (user, movie): the best export and the best store
+    rating per (user, movie, ts), then per pair the rating at the largest ts.
     """
-    exports = load_rating_lines(lines).select(
-        "user_id", "movie_id", "rating", "ts", F.lit(True).alias("is_export"), "file", "line_no")
-    stored = store.select("user_id", "movie_id", "rating", "ts", F.lit(False).alias("is_export"),
-                          F.lit(None).cast("string").alias("file"), F.lit(None).cast("long").alias("line_no"))
-    ok = F.col("rating").isNotNull() & ~F.isnan("rating")
-    best = F.max(F.struct(F.col("ts").isNotNull().alias("has_ts"), F.col("ts").alias("t"), "is_export",
-                          "file", "line_no", ok.alias("ok"), F.when(ok, F.col("rating")).alias("num"),
-                          F.col("rating").alias("rating")))
-    return (exports.unionByName(stored).groupBy("user_id", "movie_id").agg(best.alias("b"))
-            .select("user_id", "movie_id", F.col("b.rating").alias("rating"), F.col("b.t").alias("ts"),
-                    F.when(F.col("b.is_export"), F.lit("export")).otherwise(F.lit("store")).alias("source")))
+    from reelstat.operators.ranking import global_row_number
+
+    valid = load_rating_lines(lines)
+    files = global_row_number(valid.select("file").distinct(), [F.col("file")], "file_rank")
+    exports = (valid.join(files, "file")
+               .select("user_id", "movie_id", "ts", "rating",
+                       (F.shiftleft(F.col("file_rank"), 32) + F.col("line_no")).alias("key"),
+                       F.lit(True).alias("is_export")))
+    stored = store.select("user_id", "movie_id", "ts", "rating", F.lit(None).cast("long").alias("key"),
+                          F.lit(False).alias("is_export"))
+    r = F.col("rating")
+    per_ts = (exports.unionByName(stored).repartition("user_id", "movie_id")
+              .groupBy("user_id", "movie_id", "ts")
+              .agg(F.max("key").alias("key"), F.max_by("rating", "key").alias("export_rating"),
+                   F.max(F.when(~F.col("is_export") & r.isNotNull() & ~F.isnan(r), r)).alias("store_num"),
+                   F.max(~F.col("is_export") & F.isnan(r)).alias("store_nan")))
+    export_won = F.col("key").isNotNull()
+    store_best = F.coalesce(F.col("store_num"), F.when(F.col("store_nan"), F.lit(float("nan"))))
+    chosen = per_ts.select("user_id", "movie_id", "ts", export_won.alias("is_export"),
+                           F.when(export_won, F.col("export_rating")).otherwise(store_best).alias("rating"))
+    at_null = F.col("ts").isNull()
+    per_pair = chosen.groupBy("user_id", "movie_id").agg(
+        F.max("ts").alias("ts"),
+        F.max_by("rating", "ts").alias("rating_ts"), F.max_by("is_export", "ts").alias("export_ts"),
+        F.first(F.when(at_null, F.col("rating")), ignorenulls=True).alias("rating_null"),
+        F.max(F.when(at_null, F.col("is_export"))).alias("export_null"))
+    has_ts = F.col("ts").isNotNull()
+    return per_pair.select(
+        "user_id", "movie_id",
+        F.when(has_ts, F.col("rating_ts")).otherwise(F.col("rating_null")).alias("rating"), "ts",
+        F.when(F.when(has_ts, F.col("export_ts")).otherwise(F.col("export_null")), F.lit("export"))
+         .otherwise(F.lit("store")).alias("source"))
 
 
 # -- table jobs ---------------------------------------------------------------
