@@ -6,7 +6,6 @@ values worked out by hand.
 """
 
 import pytest
-from pyspark.sql import functions as F
 
 from reelstat.plans import catalogue, favourites, ratings as R, reports, text
 from reelstat.sources import pairs, readers
