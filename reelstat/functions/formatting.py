@@ -2,31 +2,33 @@
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-
-def _shortest(v: float) -> str:
-    if math.isinf(v):
-        return "Infinity" if v > 0 else "-Infinity"
-    return np.format_float_positional(v, unique=True, trim="0")
+_UDF = {}
 
 
-def _shortest_batch(values: pd.Series) -> pd.Series:
-    return values.map(_shortest)
+def _shortest_decimal(c: Column) -> Column:
+    """Arrow-batched shortest round-trip decimal of finite doubles.
 
+    The batch function is defined here, not at module level, so it travels to
+    the Python workers by value and they need no copy of this package.
+    """
+    if "udf" not in _UDF:
+        def shortest_batch(values: pd.Series) -> pd.Series:
+            import math as m
 
-_UDF = {}
+            import numpy as numpy_
 
+            def one(v):
+                if m.isinf(v):
+                    return "Infinity" if v > 0 else "-Infinity"
+                return numpy_.format_float_positional(v, unique=True, trim="0")
+            return values.map(one)
 
-def _shortest_decimal(c: Column) -> Column:
-    if "udf" not in _UDF:
-        _UDF["udf"] = F.pandas_udf(_shortest_batch, StringType())
+        _UDF["udf"] = F.pandas_udf(shortest_batch, StringType())
     return _UDF["udf"](c)
 
 
