@@ -6,9 +6,15 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 
+def arrow_schema(ddl: str) -> pa.Schema:
+    """The Arrow schema of a Spark DDL string."""
+    return to_arrow_schema(_parse_datatype_string(ddl))
+
+
 def with_columns(df: DataFrame, added: str, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[list]]) -> DataFrame:
     """``df`` with the columns of the DDL string ``added`` appended.
 
@@ -21,10 +27,9 @@ def with_columns(df: DataFrame, added: str, compute: Callable[[Iterator[pa.Recor
     kept = [i for i, f in enumerate(df.schema) if f.name.lower() not in taken]
     schema = StructType([StructField(df.schema[i].name, df.schema[i].dataType) for i in kept] + list(new))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark.sql.pandas.types import to_arrow_schema
+    types = arrow_schema(added)
 
-        types = to_arrow_schema(new)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
 
         def source():

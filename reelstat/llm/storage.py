@@ -6,6 +6,7 @@ import uuid
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelstat.session import scratch_path
 
@@ -45,3 +46,11 @@ def put(uri: str, parts) -> None:
         for part in parts:
             out.write(part)
     system.move(unfinished, path)
+
+
+def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else as it is.
+
+    Counting reads ``df``, so it should be a written table.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
