@@ -1,12 +1,11 @@
-"""Connected components of a bipartite graph by min-label propagation.
-
-Each round sends every user's label to the movies it rated and every movie's
-smallest label back to its users; labels only shrink, and the job stops when
-a round changes nothing, at which point every user carries the smallest user
-id of its component. Each round is two joins and two partial-then-final
-minimum aggregates over the edge table, so a hot movie or a bulk account
-never lands whole on one task. Labels are checkpointed to the shared
-checkpoint folder every round, so the plan stays short and a lost executor
+"""Connected components of large graphs by alternating star contractions.
+
+Each round first links the larger neighbours of every node to its smallest
+neighbour, then the smaller ones likewise. Paths halve with every round, so a
+chain of a thousand nodes settles in about ten, and the edges never grow in
+number. Both steps are a partial-then-final minimum and a join, so the edges of
+a hot node are split over many tasks. Edges are checkpointed to the shared
+checkpoint folder every round: the plan stays short and a lost executor
 recomputes at most one round.
 """
 
@@ -18,27 +17,40 @@ from pyspark.sql import functions as F
 from reelstat.session import checkpoint_dir
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 200) -> DataFrame:
+def _state(edges: DataFrame) -> tuple:
+    """Count and hash total of the edges; equal for equal sets of edges."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first())
+
+
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """``node, component`` for every node that ``edges`` names, component being the smallest node joined to it.
+
+    ``edges`` holds pairs of ids in the columns ``a`` and ``b``; loops and repeated
+    pairs are fine. Rounds go on until the edges no longer change.
+    """
+    checkpoint_dir(edges.sparkSession)
+    named = edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).distinct().checkpoint()
+    pairs, before = named.where("node > root"), None
+    while (state := _state(pairs)) != before:
+        before = state
+        both = pairs.unionByName(pairs.select(F.col("root").alias("node"), F.col("node").alias("root")))
+        least = both.groupBy("node").agg(F.min("root").alias("least"))
+        larger = (both.where("root > node").join(least, "node")
+                  .select(F.col("root").alias("node"), F.least("least", "node").alias("root")).distinct())
+        least = larger.groupBy("node").agg(F.min("root").alias("least"))
+        smaller = (larger.join(least, "node").where("root > least")
+                   .select(F.col("root").alias("node"), F.col("least").alias("root")))
+        pairs = smaller.unionByName(least.withColumnRenamed("least", "root")).distinct().checkpoint()
+    nodes = named.select("node").union(named.select("root")).distinct()
+    return nodes.join(pairs, "node", "left").select("node", F.coalesce("root", "node").alias("component"))
+
+
+def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """``left, component`` where component is the smallest ``left`` id joined to it.
 
-    ``edges`` holds distinct (left, right) pairs. Raises if the labels have not
-    settled after ``max_rounds`` rounds rather than return a partial answer.
+    ``edges`` holds (left, right) pairs. Everything joined to one ``right`` id is
+    joined to the smallest ``left`` id there, which leaves a graph of ``left`` ids.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    edges = edges.select(left, right).distinct().checkpoint(eager=True)
-    labels = edges.select(left).distinct().withColumn("label", F.col(left)).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        right_labels = (edges.join(labels, left)
-                        .groupBy(right).agg(F.min("label").alias("label")))
-        proposed = (edges.join(right_labels, right)
-                    .groupBy(left).agg(F.min("label").alias("proposed")))
-        updated = (labels.join(proposed, left, "left")
-                   .select(left, F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                           (F.col("proposed") < F.col("label")).alias("changed"))
-                   .checkpoint(eager=True))
-        changed = updated.where(F.col("changed")).limit(1).count()
-        labels = updated.select(left, "label")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    edges = edges.select(left, right).distinct()
+    smallest = edges.groupBy(right).agg(F.min(left).alias("smallest"))
+    return connected_components(edges.join(smallest, right), left, "smallest").withColumnRenamed("node", left)
