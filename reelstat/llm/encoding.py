@@ -8,62 +8,57 @@ text are those of its pieces in a row: the same ids as for the whole text.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 from tokenizers import Tokenizer
 
 BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
+SPACE_PAIRS = [chr(c) + " " for c in range(0x3001) if chr(c).isspace()]
 
 
-class _Pieces(dict):
-    """Numbers of the distinct pieces seen so far, and their ids where each stands after ``lead``."""
+def in_portions(encode: Callable[[list[str]], list], texts: list[str], characters: int = 1_000_000) -> Iterator:
+    """``encode`` for many texts, about so many characters at a time."""
+    start, size = 0, 0
+    for i, text in enumerate(texts):
+        size += len(text)
+        if size >= characters or i == len(texts) - 1:
+            yield from encode(texts[start:i + 1])
+            start, size = i + 1, 0
 
-    def __init__(self, tokenizer: Tokenizer, lead: str):
+
+class PieceTable(dict):
+    """Numbers of the distinct pieces of text seen so far, and the ids that ``encode`` gives for them.
+
+    Looking up an unseen piece gives it a number; ``settle`` then encodes all new ones at once.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]]):
         super().__init__()
-        self.tokenizer, self.lead = tokenizer, lead
-        vocabulary = tokenizer.get_vocab()
-        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self.token_bytes[list(vocabulary.values())] = [len(t) for t in vocabulary]  # a character stands for a byte
+        self.encode = encode
         self.forget()
 
     def forget(self) -> None:
         self.clear()
         self.new: list[str] = []
-        self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids, self.open_end = np.zeros(0, np.uint32), np.zeros(0, bool)
+        self.starts, self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def __missing__(self, piece: str) -> int:
         self.new.append(piece)
         self[piece] = number = len(self)
         return number
 
-    def _encoded(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+    def numbers(self, pieces: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, pieces), np.int64, len(pieces))
 
     def settle(self) -> None:
-        """Encode the pieces that are new.
-
-        Those that end with a visible character go to the library in one text; the
-        bytes that each token covers tell where a piece ends.
-        """
-        if not self.new:
-            return
-        open_end = np.fromiter((not p or p[-1].isspace() for p in self.new), bool, len(self.new))
-        closed = self.lead == " " and [self.lead + p for p, is_open in zip(self.new, open_end) if not is_open]
-        if closed:
-            ids = self._encoded("".join(closed))
-            ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum([len(p.encode()) for p in closed])) + 1
-            together = iter(np.split(ids, ends[:-1]))
-            found = [self._encoded(self.lead + p) if is_open else next(together)
-                     for p, is_open in zip(self.new, open_end)]
-        else:
-            found = [self._encoded(self.lead + p) for p in self.new]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, *found])
-        self.open_end = np.concatenate([self.open_end, open_end])
-        self.new = []
+        if self.new:
+            found = self.encode(self.new)
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
+            self.sizes = np.concatenate([self.sizes, sizes])
+            self.ids = np.concatenate([self.ids, *found]).astype(np.uint32)
+            self.new = []
 
     def joined(self, numbers: np.ndarray) -> np.ndarray:
         """The ids of these pieces in a row."""
@@ -79,33 +74,47 @@ class TextEncoder:
     ``most_pieces`` distinct pieces are remembered between calls.
     """
 
-    def __init__(self, description: str, most_pieces: int = 500_000):
-        tokenizer = Tokenizer.from_str(description)
-        tokenizer.encode_special_tokens = True
-        self.plain, self.spaced = _Pieces(tokenizer, ""), _Pieces(tokenizer, " ")
+    def __init__(self, description: str, most_pieces: int = 700_000):
+        self.tokenizer = Tokenizer.from_str(description)
+        self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = [len(t) for t in vocabulary]  # a character stands for a byte
+        self.whole = PieceTable(lambda new: [self._ids(p) for p in new])
+        self.spaced = PieceTable(self._after_space)
         self.most_pieces = most_pieces
 
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _after_space(self, words: list[str], at_once: int = 20_000) -> list[np.ndarray]:
+        """The ids of words that each follow a space.
+
+        Many go to the library in one text; the bytes that each token covers tell
+        where a word ends.
+        """
+        out: list[np.ndarray] = []
+        for i in range(0, len(words), at_once):
+            part = [f" {w}" for w in words[i:i + at_once]]
+            ids = self._ids("".join(part))
+            ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum([len(p.encode()) for p in part])) + 1
+            out += np.split(ids, ends[:-1])
+        return out
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of whole texts, as the library returns them without special tokens."""
-        for pieces in (self.plain, self.spaced):
-            if len(pieces) > self.most_pieces:
-                pieces.forget()
+        for table in (self.whole, self.spaced):
+            if len(table) > self.most_pieces:
+                table.forget()
         rows = []
         for text in texts:
-            first, *rest = text.split(" ")
-            rows.append((first, np.fromiter(map(self.spaced.__getitem__, rest), np.int64, len(rest))))
+            first, *words = text.split(" ")
+            if not first or text[-1].isspace() or any(pair in text for pair in SPACE_PAIRS):
+                # A space after white space belongs to what stands before it.
+                rows.append((self.whole.numbers(BEFORE_SPACE.split(text) if text else []), None))
+            else:
+                rows.append((self.whole.numbers([first]), self.spaced.numbers(words)))
+        self.whole.settle()
         self.spaced.settle()
-        return [self._joined(text, first, numbers) for text, (first, numbers) in zip(texts, rows)]
-
-    def _joined(self, text: str, first: str, numbers: np.ndarray) -> np.ndarray:
-        if not text:
-            return np.zeros(0, np.uint32)
-        if not first or first[-1].isspace() or self.spaced.open_end[numbers].any():
-            # A space after white space belongs to what stands before it.
-            cut = BEFORE_SPACE.split(text)
-            numbers = np.fromiter(map(self.plain.__getitem__, cut), np.int64, len(cut))
-            self.plain.settle()
-            return self.plain.joined(numbers)
-        number = self.plain[first]
-        self.plain.settle()
-        return np.concatenate([self.plain.joined(np.array([number])), self.spaced.joined(numbers)])
+        return [self.whole.joined(a) if b is None else np.concatenate([self.whole.joined(a), self.spaced.joined(b)])
+                for a, b in rows]

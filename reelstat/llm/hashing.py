@@ -12,6 +12,8 @@ import numpy as np
 
 BLANK = np.zeros(256, bool)
 BLANK[[9, 10, 11, 12, 13, 32]] = True
+# Punctuation separates words too; letters beyond ASCII are several bytes from 128 on.
+PUNCTUATED = np.array([not (chr(i).isalnum() or i >= 128) for i in range(256)])
 BASE = 0x9E3779B97F4A7C15  # an odd number, so it has an inverse modulo 2**64
 INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -48,9 +50,10 @@ class Sequences:
 
 
 class WordHasher:
-    """Hashes the words of texts; with ``fold`` the letters A-Z count as a-z."""
+    """Hashes the words of texts; with ``fold`` the letters A-Z count as a-z. ``blank`` marks separating bytes."""
 
-    def __init__(self, fold: bool = False):
+    def __init__(self, fold: bool = False, blank: np.ndarray = BLANK):
+        self.blank = blank
         codes = np.arange(256, dtype=np.uint64)
         if fold:
             codes[65:91] += np.uint64(32)
@@ -66,7 +69,7 @@ class WordHasher:
         data = np.frombuffer(b" ".join([*texts, b""]) or b" ", np.uint8)
         if len(self.down) <= len(data):
             self.up, self.down = powers(BASE, 2 * len(data)), powers(INVERSE, 2 * len(data))
-        blank = BLANK[data]
+        blank = self.blank[data]
         edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
         if not blank[0]:
             edges = np.concatenate([[0], edges])

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstat.llm.arrow import arrow_schema, texts
-from reelstat.llm.encoding import TextEncoder
+from reelstat.llm.encoding import TextEncoder, in_portions
 from reelstat.llm.storage import filesystem, fresh_folder, put, written
 from reelstat.llm.wavelet import WaveletFile, build
 
 END_ID = 2
-FILE_TOKENS = 4_000_000
+FILE_TOKENS = 2_000_000
 
 
 def _encoder(description: str) -> TextEncoder:
@@ -52,7 +52,7 @@ def write_token_files(docs: DataFrame, description: str, folder: str, end_id: in
             doc_ids, runs, size = [], [], 0
 
         for batch in batches:
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(texts(batch))):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), in_portions(encoder.encode, texts(batch))):
                 runs.append(np.append(ids, np.uint32(end_id)))
                 doc_ids.append(doc_id)
                 size += len(runs[-1])
