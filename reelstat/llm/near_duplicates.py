@@ -152,8 +152,8 @@ def links(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
 def regions_of(keyed: DataFrame) -> DataFrame:
     """(region, member, shared): the pivots that each set meets, and in how many of its keys."""
     keys = keyed.select(F.explode("keys").alias("key"), "digest")
-    pivots = (keys.groupBy("key").agg(F.min("digest").alias("region"), F.max("digest").alias("largest"))
-              .where("region < largest").drop("largest"))
+    pivots = written(keys.groupBy("key").agg(F.min("digest").alias("region"), F.max("digest").alias("largest"))
+                     .where("region < largest").drop("largest"), "key-pivots")
     return written(keys.join(pivots, "key").groupBy("region", F.col("digest").alias("member"))
                    .agg(F.count("*").alias("shared")), "regions")
 
