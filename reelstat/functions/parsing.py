@@ -4,17 +4,18 @@ A line is ``userId,movieId,rating[,timestamp[,...]]``. Fields are trimmed of
 spaces and tabs. Ids are unsigned decimal integers that fit a signed 64-bit
 long (leading zeros allowed); the rating is an optionally signed decimal number
 or ``NaN``; the timestamp is kept only when it is a decimal integer. Every check
-is a column expression, so the rules hold whichever columns a query prunes.
+is a column expression, so the rules hold whichever columns a query prunes. Patterns
+end with ``\\z``, as ``$`` would also match before a final line end.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HEADER_FIRST_FIELD = "userId"
-UNSIGNED_INT = r"^[0-9]+$"
-SIGNED_INT = r"^[+-]?[0-9]+$"
-DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-BLANK = r"^[ \t]*$"
+UNSIGNED_INT = r"^[0-9]+\z"
+SIGNED_INT = r"^[+-]?[0-9]+\z"
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+BLANK = r"^[ \t]*\z"
 FIELD_BLANKS = " \t"
 
 

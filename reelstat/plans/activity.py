@@ -16,13 +16,22 @@ SECONDS_PER_DAY = 86400
 SESSION_GAP_SECONDS = 1800
 
 
+# Epoch seconds of 0001-01-01 and of the day after 9999-12-31.
+FIRST_SECOND, END_SECOND = -62_135_596_800, 253_402_300_800
+
+
+def day_number(ts: Column) -> Column:
+    """Days since 1970-01-01, null for times outside the years 1 to 9999 (as of milliseconds taken for seconds)."""
+    return F.when((ts >= FIRST_SECOND) & (ts < END_SECOND), F.floor(ts / SECONDS_PER_DAY).cast("int"))
+
+
 def utc_day(ts: Column) -> Column:
-    return F.date_from_unix_date(F.floor(ts / SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(day_number(ts))
 
 
 def daily_rating_counts(ratings: DataFrame) -> DataFrame:
     r = F.when(usable(F.col("rating")), F.col("rating"))
-    per_user = (ratings.where(F.col("ts").isNotNull())
+    per_user = (ratings.where(utc_day(F.col("ts")).isNotNull())
                 .groupBy(utc_day(F.col("ts")).alias("day"), "user_id")
                 .agg(F.count(F.lit(1)).alias("c"), F.sum(r).alias("s"), F.count(r).alias("k")))
     return per_user.groupBy("day").agg(
@@ -36,8 +45,8 @@ def rolling_movie_counts(ratings: DataFrame) -> DataFrame:
     The window runs over one row per (movie, day), so even the blockbuster's
     partition is bounded by the number of days, not by its ratings.
     """
-    day_no = F.floor(F.col("ts") / SECONDS_PER_DAY).cast("int")
-    daily = (ratings.where(F.col("ts").isNotNull())
+    day_no = day_number(F.col("ts"))
+    daily = (ratings.where(day_no.isNotNull())
              .groupBy("movie_id", day_no.alias("day_no")).agg(F.count(F.lit(1)).alias("n_day")))
     w = Window.partitionBy("movie_id").orderBy("day_no").rangeBetween(-6, 0)
     return daily.select("movie_id", F.date_from_unix_date("day_no").alias("day"), "n_day",
@@ -64,7 +73,7 @@ def user_sessions(ratings: DataFrame) -> DataFrame:
     day = F.floor(F.col("ts") / SECONDS_PER_DAY)
     # Clustering by (user, day) once serves both the de-duplication and the
     # session aggregate, whose keys both contain (user, day).
-    rows = (ratings.where(F.col("ts").isNotNull()).select("user_id", "movie_id", "rating", "ts")
+    rows = (ratings.where(day_number(F.col("ts")).isNotNull()).select("user_id", "movie_id", "rating", "ts")
             .withColumn("day", day).repartition("user_id", "day").distinct())
     partial = (rows.groupBy("user_id", "day", F.session_window(F.timestamp_seconds("ts"), f"{gap} seconds"))
                .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("n_ratings"))

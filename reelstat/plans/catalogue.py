@@ -16,7 +16,7 @@ from reelstat.sources import tables
 
 # Release year: a title (trailing blanks and tabs removed) ending in "(YYYY)"
 # or "(YYYY-YYYY)"; the first year counts.
-YEAR_AT_END = r"\(([0-9]{4})(-[0-9]{4})?\)$"
+YEAR_AT_END = r"\(([0-9]{4})(-[0-9]{4})?\)\z"
 
 
 def newest_rows(movies: DataFrame, columns: tuple = ("title", "genres", "line_no")) -> DataFrame:
@@ -121,7 +121,7 @@ def title_word_count(movies: DataFrame) -> DataFrame:
 
 def unrated_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Catalogue movies never rated (a null rating still counts as rated)."""
-    rated = ratings.select("movie_id")
+    rated = ratings.select("movie_id").distinct()
     return titles(movies).join(rated, "movie_id", "left_anti")
 
 

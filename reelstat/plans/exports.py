@@ -56,11 +56,12 @@ def rating_line_errors(lines: DataFrame) -> DataFrame:
 
 
 def export_day(file):
-    return F.to_date(F.regexp_extract(file, EXPORT_DAY, 1), "yyyy-MM-dd")
+    """The date in a file's path; null where there is none."""
+    return F.try_to_date(F.regexp_extract(file, EXPORT_DAY, 1), "yyyy-MM-dd")
 
 
 def _is_late(ts, day):
-    return ts.isNotNull() & (utc_day(ts) < day)
+    return F.coalesce(utc_day(ts) < day, F.lit(False))
 
 
 def export_file_audit(lines: DataFrame) -> DataFrame:

@@ -40,9 +40,10 @@ def write_ratings_by_month(ratings: DataFrame, output: str) -> None:
     Dynamic partition overwrite stages each month's files and moves the month
     folders into place at job commit, so a reader sees a month either as it
     was or as rewritten, never half written. Rows are clustered by month
-    before the write so each task writes few month folders.
+    before the write so each task writes few month folders; large months are
+    split over several tasks.
     """
-    (with_month(ratings).repartition("month").write
+    (with_month(ratings).hint("rebalance", F.col("month")).write
         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("month").parquet(output))
 

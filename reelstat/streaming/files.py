@@ -18,9 +18,11 @@ def qualified(spark: SparkSession, path: str) -> str:
 def text_file_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Streaming ``file, body``: each arriving file whole, in arrival order.
 
-    ``file`` is the path relative to the landing folder.
+    ``file`` is the path relative to the landing folder. Files count whatever
+    their modification time; by default Spark would skip those a week older
+    than the newest.
     """
-    reader = (spark.readStream.option("recursiveFileLookup", "true")
+    reader = (spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
               .option("encoding", "UTF-8"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

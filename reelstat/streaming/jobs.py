@@ -117,30 +117,20 @@ EVENT = ["user_id", "movie_id", "rating", "ts"]
 
 def run_dedupe(spark: SparkSession, landing: str, output: str, checkpoint: str,
                files_per_batch: int | None = None, once: bool = True):
-    """Append each rating event once, carrying its first occurrence.
-
-    A streaming aggregate keeps, per event, its earliest (file, line_no) in
-    Spark's state store, so a batch costs time in proportion to the batch,
-    not to everything loaded before. Files arrive in path order, so an event
-    is new in a batch exactly when its earliest file comes after every
-    earliest file published by earlier batches; events seen before are
-    re-emitted by the aggregate with an older file and are skipped.
+    """Append each rating event once, carrying the earliest line of the batch that brought it.
+
+    A streaming aggregate keeps, per event, the times of the first and the
+    latest batch that held it in Spark's state store, so a batch costs time in
+    proportion to the batch, not to everything loaded before. An event is new
+    exactly when both times are equal, in whatever order its files arrive.
     """
-    lines = export_line_stream(spark, landing, files_per_batch)
-    first = (_valid(lines).groupBy(*EVENT)
-             .agg(F.min(F.struct("file", "line_no")).alias("f"))
-             .select(F.col("f.file").alias("file"), F.col("f.line_no").alias("line_no"), *EVENT))
-    progress = f"{output}/_progress"
+    valid = _valid(export_line_stream(spark, landing, files_per_batch)).withColumn("seen", F.current_timestamp())
+    first = (valid.groupBy(*EVENT)
+             .agg(F.min(F.struct("file", "line_no")).alias("f"), F.min("seen").alias("first"), F.max("seen").alias("latest"))
+             .select(F.col("f.file").alias("file"), F.col("f.line_no").alias("line_no"), *EVENT, "first", "latest"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        done = publish.read_appended(spark, progress, "last_file string", before=batch_id)
-        last = done.agg(F.max("last_file")).first()[0]
-        fresh = batch if last is None else batch.where(F.col("file") > F.lit(last))
-        fresh = fresh.persist()
-        publish.write_batch(fresh, f"{output}/rows", batch_id)
-        publish.write_batch(fresh.agg(F.max("file").alias("last_file")).where(F.col("last_file").isNotNull()),
-                            progress, batch_id)
-        fresh.unpersist()
+        publish.write_batch(batch.where("first = latest").drop("first", "latest"), f"{output}/rows", batch_id)
     return _start(first, checkpoint, sink, once, mode="update")
 
 
