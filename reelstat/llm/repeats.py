@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from reelstat.llm.arrow import arrow_schema, texts, with_columns
 from reelstat.llm.hashing import Sequences, WordHasher, inside, slices
-from reelstat.llm.storage import sized_broadcast, written
+from reelstat.llm.storage import written
 
 WINDOW = 20
 NODE = 6
@@ -124,22 +124,24 @@ def _joined(docs: DataFrame, stretches: DataFrame, how: str) -> DataFrame:
 def _later(rows: DataFrame, key: list[str]) -> DataFrame:
     """The rows whose key also occurs at an earlier place: smaller doc_id, or same text and smaller place."""
     place = F.struct("doc_id", "place")
-    first = rows.groupBy(*key).agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    first = written(rows.groupBy(*key).agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"),
+                    "first-places")
     return rows.join(first, key).where(place > F.col("first"))
 
 
 def repeated_stretches(docs: DataFrame) -> DataFrame:
     """(doc_id, place, edges) of all windows in ``docs`` (doc_id, text, mark) that also start earlier."""
     everything = paths(docs)
-    shared = everything.groupBy("node").count().where("count > 1").select("node")
+    # Written tables keep both sides of a join plain shuffles, whose hot partitions Spark can split.
+    shared = written(everything.groupBy("node").count().where("count > 1").select("node"), "shared-nodes")
     candidates = written(everything.join(shared, "node"), "shared-paths")
     firsts = written(candidates.groupBy("node", "path").agg(
         F.min(F.struct("doc_id", "place", "edges")).alias("first"), F.count("*").alias("n")), "first-paths")
     again = (candidates.join(firsts.where("n > 1").select("node", "path", "first"), ["node", "path"])
              .where(F.struct("doc_id", "place", "edges") > F.col("first")).select("doc_id", "place", "edges"))
-    branching = firsts.groupBy("node").count().where("count > 1").select("node")
+    branching = written(firsts.groupBy("node").count().where("count > 1").select("node"), "branching-nodes")
     branches = written(_of_documents(firsts.join(branching, "node").select("first.*")), "branches")
-    edges = written(_edges(_joined(docs, sized_broadcast(branches, 100_000), "inner")), "branch-edges")
+    edges = written(_edges(_joined(docs, branches, "inner")), "branch-edges")
     return again.union(_later(edges, ["edge"]).select("doc_id", "place", F.lit(1).alias("edges")))
 
 
@@ -155,7 +157,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     stretches = written(_of_documents(repeated_stretches(docs.select("doc_id", _text(), _mark()))), "repeated-stretches")
     rows = docs.withColumn("mark", _mark())
-    joined = _joined(rows, sized_broadcast(stretches, 20_000), "left").drop("mark")
+    joined = _joined(rows, stretches, "left").drop("mark")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         hasher = WordHasher()
