@@ -148,7 +148,8 @@ def main(argv: list[str] | None = None) -> None:
             q.awaitTermination()
     elif args.job == "merge_rating_exports":
         initial = readers.ratings(spark, args.initial_store) if args.initial_store else None
-        reports.merge_into_store(spark, args.store, readers.rating_lines(spark, args.lines), initial)
+        reports.merge_into_store(spark, args.store, readers.rating_lines(spark, args.lines), initial,
+                                 quarantine_path=args.store.rstrip("/") + "-quarantine")
 
 
 if __name__ == "__main__":

@@ -113,16 +113,19 @@ def upsert_catalogue(spark: SparkSession, movies: DataFrame, catalogue_path: str
 
 
 def merge_into_store(spark: SparkSession, store_path: str, lines: DataFrame,
-                     initial_store: DataFrame | None = None) -> DataFrame:
-    """Upsert valid export lines into the versioned ratings store.
+                     initial_store: DataFrame | None = None, quarantine_path: str | None = None) -> DataFrame:
+    """Upsert valid export lines into the versioned ratings store, malformed ones into quarantine.
 
     New pairs are inserted and changed pairs replaced; the merged table is
-    written as the store's next version, so re-running with the same lines
-    writes the same rows again and a failed run leaves the store unchanged.
+    written as the store's next version. Re-running with the same lines changes
+    neither table, and a failed run leaves the store unchanged.
     """
-    from reelstat.plans.exports import merge_rating_exports
+    from reelstat.plans.exports import merge_rating_exports, rating_line_errors
     from reelstat.sources import versioned
 
+    if quarantine_path:
+        known, errors = versioned.read_latest(spark, quarantine_path), rating_line_errors(lines)
+        versioned.write_next(errors if known is None else known.unionByName(errors).distinct(), quarantine_path)
     current = versioned.read_latest(spark, store_path)
     if current is None:
         current = initial_store

@@ -17,7 +17,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstat.functions.words import words
@@ -63,26 +63,25 @@ def approx_top_movies(ratings: DataFrame, share: float = 0.005) -> DataFrame:
     return counts.where(F.col("n") > total * share).select("movie_id", F.col("n").cast("double").alias("n_est"))
 
 
-def sample_ratings_per_movie(ratings: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """A stratified sample: about ``fraction`` of every movie's rows.
+def sample_ratings_per_movie(ratings: DataFrame, fraction: float = 0.01, seed: int = 7, buckets: int = 4096) -> DataFrame:
+    """A stratified sample: the share ``fraction`` of every movie's rows, rounded up.
 
-    Each row is kept when a hash of its content and the seed falls below the
-    fraction, so the sample is reproducible, independent of partitioning, and
-    never gathers a movie's rows in one place. Movies too small to expect a
-    sampled row keep their single smallest-hash row, so every movie appears.
+    A movie's rows are taken in the order of a hash of their content and the
+    seed, so the sample is reproducible and independent of partitioning. Counts
+    per hash bucket show which buckets hold the sample; only these rows are put
+    in order, so a hot movie is never gathered in one place.
     """
-    h = F.xxhash64("user_id", "movie_id", "rating", "ts", F.lit(seed))
-    u = (F.abs(h % 1_000_000_007) / 1_000_000_007.0)
-    scored = ratings.withColumn("__u", u)
-    sampled = scored.where(F.col("__u") < fraction)
-    # One hash aggregate: the smallest hash and, by it, that row's columns. Only
-    # identical rows share a hash, so the columns always come from one row.
-    floor_row = (scored.groupBy("movie_id")
-                 .agg(F.min("__u").alias("__u"), F.min_by("user_id", "__u").alias("user_id"),
-                      F.min_by("rating", "__u").alias("rating"), F.min_by("ts", "__u").alias("ts"))
-                 .where(F.col("__u") >= fraction)
-                 .select("user_id", "movie_id", "rating", "ts"))
-    return sampled.select("user_id", "movie_id", "rating", "ts").unionByName(floor_row)
+    order = F.xxhash64("user_id", "movie_id", "rating", "ts", F.lit(seed))
+    rows = (ratings.select("user_id", "movie_id", "rating", "ts", order.alias("order"))
+            .withColumn("bucket", F.pmod("order", F.lit(buckets))))
+    counts = rows.groupBy("movie_id", "bucket").agg(F.count(F.lit(1)).alias("n"))
+    movie = Window.partitionBy("movie_id")
+    earlier = F.sum("n").over(movie.orderBy("bucket")) - F.col("n")
+    take = F.ceil(F.sum("n").over(movie) * F.lit(fraction)) - earlier
+    buckets_taken = counts.select("movie_id", "bucket", take.alias("take")).where("take > 0")
+    place = F.row_number().over(Window.partitionBy("movie_id", "bucket").orderBy("order"))
+    return (rows.join(buckets_taken, ["movie_id", "bucket"]).withColumn("place", place)
+            .where(F.col("place") <= F.col("take")).select("user_id", "movie_id", "rating", "ts"))
 
 
 # -- table jobs ---------------------------------------------------------------

@@ -1,5 +1,7 @@
 """One-pass estimates checked against exact answers and their error bounds."""
 
+import math
+
 import bisect
 
 import pytest
@@ -94,5 +96,6 @@ def test_stratified_sample(ratings):
     s2 = sketches.sample_ratings_per_movie(ratings.repartition(3), 0.1)
     assert s1.exceptAll(s2).count() == 0 and s2.exceptAll(s1).count() == 0
     assert s1.select("movie_id").distinct().count() == ratings.select("movie_id").distinct().count()
-    assert 0.08 * ratings.count() < s1.count() < 0.12 * ratings.count()
+    sizes = dict(ratings.groupBy("movie_id").count().collect())
+    assert all(n == math.ceil(sizes[m] * 0.1) for m, n in s1.groupBy("movie_id").count().collect())
     assert s1.exceptAll(ratings).count() == 0

@@ -43,10 +43,12 @@ def test_a_failed_version_does_not_block_the_next(spark, tmp_path):
 
 def test_merging_the_same_lines_again_adds_no_version(spark, tmp_path):
     root = str(tmp_path / "store")
-    lines = spark.createDataFrame([("exports/2020-01-01/a.csv", i, f"{i},1,4.0,100") for i in range(5)], LINES)
+    rows = [("exports/2020-01-01/a.csv", i, f"{i},1,4.0,100") for i in range(5)]
+    lines = spark.createDataFrame([*rows, ("exports/2020-01-01/a.csv", 5, "5,one,4.0,100")], LINES)
     for _ in range(2):
-        assert reports.merge_into_store(spark, root, lines).count() == 5
-    assert versioned.complete_versions(spark, root) == [0]
+        assert reports.merge_into_store(spark, root, lines, quarantine_path=f"{root}-bad").count() == 5
+    assert versioned.complete_versions(spark, root) == versioned.complete_versions(spark, f"{root}-bad") == [0]
+    assert versioned.read_latest(spark, f"{root}-bad").first().reason == "bad_movie_id"
 
 
 @pytest.mark.parametrize("value,kind", [("1,2,3\r", "valid"), ("1,2,3\r\r", "rejected"), ("\r", "blank"), ("\r\r", "rejected"),
