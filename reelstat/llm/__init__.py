@@ -9,6 +9,8 @@ import sys
 
 from pyspark import cloudpickle
 
-# The functions of this package travel to the Python workers by value, so the
-# workers need no copy of it.
+from reelstat.sources import raw_files
+
+# What tasks call travels to the Python workers by value, so they need no copy of it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(raw_files)

@@ -8,12 +8,16 @@ text are those of its pieces in a row: the same ids as for the whole text.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
 BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
+# How such a tokenizer writes bytes: visible ones as themselves, the others as the letters from 256 on.
+HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+WRITTEN = {b: 256 + i for i, b in enumerate(HIDDEN)}
 SPACE_PAIRS = [chr(c) + " " for c in range(0x3001) if chr(c).isspace()]
 
 
@@ -30,10 +34,11 @@ def in_portions(encode: Callable[[list[str]], list], texts: list[str], character
 class PieceTable(dict):
     """Numbers of the distinct pieces of text seen so far, and the ids that ``encode`` gives for them.
 
-    Looking up an unseen piece gives it a number; ``settle`` then encodes all new ones at once.
+    Looking up an unseen piece gives it a number; ``settle`` then encodes all new ones at
+    once. ``encode`` returns the ids of all pieces in a row, and how many each has.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]]):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         super().__init__()
         self.encode = encode
         self.forget()
@@ -53,11 +58,10 @@ class PieceTable(dict):
 
     def settle(self) -> None:
         if self.new:
-            found = self.encode(self.new)
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            ids, sizes = self.encode(self.new)
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
             self.sizes = np.concatenate([self.sizes, sizes])
-            self.ids = np.concatenate([self.ids, *found]).astype(np.uint32)
+            self.ids = np.concatenate([self.ids, ids])
             self.new = []
 
     def joined(self, numbers: np.ndarray) -> np.ndarray:
@@ -67,6 +71,12 @@ class PieceTable(dict):
         return self.ids[shift + np.arange(len(shift))]
 
 
+def in_a_row(found: list[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in a row, and how many each entry has."""
+    sizes = np.fromiter(map(len, found), np.int64, len(found))
+    return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
+
+
 class TextEncoder:
     """Encodes texts with the tokenizer whose JSON description is given.
 
@@ -80,26 +90,32 @@ class TextEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = [len(t) for t in vocabulary]  # a character stands for a byte
-        self.whole = PieceTable(lambda new: [self._ids(p) for p in new])
+        self.whole = PieceTable(lambda new: in_a_row([self._ids(p) for p in new]))
         self.spaced = PieceTable(self._after_space)
         self.most_pieces = most_pieces
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    def _after_space(self, words: list[str], at_once: int = 20_000) -> list[np.ndarray]:
+    def _after_space(self, words: list[str], at_once: int = 5_000) -> tuple[np.ndarray, np.ndarray]:
         """The ids of words that each follow a space.
 
-        Many go to the library in one text; the bytes that each token covers tell
-        where a word ends.
+        A word of Latin letters is never split before pairs are merged, so it goes to
+        the library's model directly. The others go through the whole tokenizer, many
+        in one text; the bytes that each token covers tell where a word ends.
         """
-        out: list[np.ndarray] = []
-        for i in range(0, len(words), at_once):
-            part = [f" {w}" for w in words[i:i + at_once]]
+        merge, space = self.tokenizer.model.tokenize, chr(WRITTEN[32])
+        out = [None if not w.isalpha() or not w.isascii() and max(w) >= "\u0250" else
+               [t.id for t in merge(space + (w if w.isascii() else w.encode().decode("latin-1").translate(WRITTEN)))]
+               for w in words]
+        rest = [i for i, ids in enumerate(out) if ids is None]
+        for i in range(0, len(rest), at_once):
+            part = [f" {words[j]}" for j in rest[i:i + at_once]]
             ids = self._ids("".join(part))
             ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum([len(p.encode()) for p in part])) + 1
-            out += np.split(ids, ends[:-1])
-        return out
+            for j, found in zip(rest[i:i + at_once], np.split(ids, ends[:-1])):
+                out[j] = found
+        return in_a_row(out)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of whole texts, as the library returns them without special tokens."""

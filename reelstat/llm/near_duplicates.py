@@ -35,7 +35,7 @@ from reelstat.operators.components import connected_components
 
 SHINGLE = 5
 PARTS = 128
-PIVOTS = 8
+PIVOTS = 64
 
 
 def shingle_sets(contents: list[bytes]) -> Iterator[np.ndarray]:
@@ -78,6 +78,7 @@ def described(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        ordered = np.append(frequent, np.uint64(0))  # past the end, no hash is found but 0 itself
         for batch in batches:
             rows, seen = [], set()
             for found in shingle_sets([t.encode() for t in texts(batch)]):
@@ -90,7 +91,7 @@ def described(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 keys = np.zeros(0, np.uint64)
                 if digest not in seen:
                     seen.add(digest)
-                    last = np.isin(found, frequent) if len(frequent) else np.zeros(n, bool)
+                    last = ordered[np.searchsorted(frequent, found)] == found
                     keys = np.concatenate([found[~last], found[last]])[:n - (3 * n + 3) // 4 + 1]
                 rows.append((n, digest, parts.astype(np.uint8).tobytes(), keys.view(np.int64)))
             yield [[r[i] for r in rows] for i in range(4)]

@@ -28,8 +28,8 @@ from reelstat.llm.encoding import PieceTable, in_portions
 
 SPACE = "▁"  # stands for a space in pieces
 CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*")
-INDEXED = 300_000  # characters of chunks that are indexed together
-START = -1
+INDEXED = 200_000  # characters of chunks that are indexed together
+START, UNREACHED = -1, -2
 
 
 @dataclass(frozen=True)
@@ -52,9 +52,9 @@ class Vocabulary:
 
 
 class PieceEncoder:
-    """Encodes and decodes texts with the pieces of a vocabulary."""
+    """Encodes texts with the pieces of a vocabulary."""
 
-    def __init__(self, vocabulary: Vocabulary, most_chunks: int = 400_000):
+    def __init__(self, vocabulary: Vocabulary, most_chunks: int = 700_000):
         normal = [i for i, kind in enumerate(vocabulary.kinds) if kind == "n"]
         self.pieces, self.scores = vocabulary.pieces, vocabulary.scores
         self.ids = {self.pieces[i]: i for i in normal}
@@ -63,15 +63,12 @@ class PieceEncoder:
         self.sorted = np.array([self.pieces[i] for i in self.order])
         self.sizes = np.char.str_len(self.sorted)
         self.longest = int(self.sizes.max())
-        self.separate: dict[tuple[int, int], bool] = {}
+        # Pairs of pieces, as numbers in order, and whether they stay separate; then those found since.
+        self.pairs, self.apart = np.zeros(1, np.int64), np.zeros(1, bool)
+        self.fresh: dict[int, bool] = {}
         self.words = PieceTable(lambda new: self.encode_chunks([SPACE + w for w in new]))
         self.chunks = PieceTable(self.encode_chunks)
         self.most_chunks = most_chunks
-        contents = [bytes([int(p[3:5], 16)]) if k == "b" else p.replace(SPACE, " ").encode() if k == "n" else b""
-                    for p, k in zip(vocabulary.pieces, vocabulary.kinds)]
-        self.contents = np.frombuffer(b"".join(contents), np.uint8)
-        self.content_sizes = np.array([len(c) for c in contents])
-        self.content_starts = np.cumsum(self.content_sizes) - self.content_sizes
 
     def merged(self, text: str) -> list[str]:
         """Byte-pair encoding of a short text: the best neighbours merge first, from the left among equals."""
@@ -84,16 +81,32 @@ class PieceEncoder:
             at = min(known)[1]
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
-    def stay_separate(self, left: int, right: int) -> bool:
-        """Whether two pieces side by side are their own encoding; ``left`` may be START."""
-        pair = [self.pieces[i] for i in (left, right) if i != START]
-        if len(self.separate) > 1_000_000:
-            self.separate.clear()
-        self.separate[left, right] = known = self.merged("".join(pair)) == pair
+    def _stays_separate(self, pair: int) -> bool:
+        if (known := self.fresh.get(pair)) is None:
+            left, right = divmod(pair, len(self.pieces))
+            parts = [self.pieces[left - 1]] * (left > 0) + [self.pieces[right]]
+            known = self.fresh[pair] = self.merged("".join(parts)) == parts
         return known
 
+    def stay_separate(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether pieces side by side are their own encoding; ``left`` may be START."""
+        pairs = (left + 1) * len(self.pieces) + right
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        apart = self.apart[at]
+        missing = np.flatnonzero(self.pairs[at] != pairs)
+        apart[missing] = [self._stays_separate(p) for p in pairs[missing].tolist()]
+        return apart
+
+    def _keep_fresh_pairs(self, most: int = 2_000_000) -> None:
+        if len(self.pairs) > most:
+            self.pairs, self.apart = self.pairs[:1], self.apart[:1]
+        pairs = np.concatenate([self.pairs, np.fromiter(self.fresh, np.int64, len(self.fresh))])
+        apart = np.concatenate([self.apart, np.fromiter(self.fresh.values(), bool, len(self.fresh))])
+        self.pairs, first = np.unique(pairs, return_index=True)
+        self.apart, self.fresh = apart[first], {}
+
     def edges(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(start, end, piece) of every occurrence of a piece in a text, by start."""
+        """(start, end, piece) of every occurrence of a piece in a text."""
         codes = np.zeros(len(text) + self.longest, np.uint32)
         codes[:len(text)] = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         suffixes = np.lib.stride_tricks.sliding_window_view(codes, self.longest)[:len(text)]
@@ -104,45 +117,57 @@ class PieceEncoder:
         counts = np.searchsorted(suffixes, np.char.add(self.sorted, chr(sys.maxunicode))) - first
         piece = np.repeat(np.arange(len(counts)), counts)
         start = places[np.repeat(first - (np.cumsum(counts) - counts), counts) + np.arange(len(piece))]
-        order = np.argsort(start, kind="stable")
-        start, piece = start[order], piece[order]
         return start, start + self.sizes[piece], self.order[piece]
 
-    def encode_chunks(self, chunks: list[str]) -> list[np.ndarray]:
-        """The ids of each chunk."""
-        return list(in_portions(self._relaxed, chunks, INDEXED))
+    def encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all chunks in a row, and how many each has."""
+        found = list(in_portions(lambda part: [self._relaxed(part)], chunks, INDEXED))
+        return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
-    def _relaxed(self, chunks: list[str]) -> list[np.ndarray]:
+    def _relaxed(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         text = "\0".join(chunks)  # no piece holds this character
+        sizes = np.fromiter(map(len, chunks), np.int64, len(chunks))
+        ends = np.cumsum(sizes + 1) - 1
+        begins = ends - sizes
         start, end, piece = self.edges(text)
         bare = np.ones(len(text), bool)  # characters that are no piece go on as bytes
         bare[start[end - start == 1]] = False
+        bare[ends[:-1]] = False
         bare = np.flatnonzero(bare)
         start, end = np.concatenate([start, bare]), np.concatenate([end, bare + 1])
         piece = np.concatenate([piece, np.full(len(bare), START)])
-        order = np.argsort(start, kind="stable")
-        ends = np.cumsum([len(c) + 1 for c in chunks]) - 1
-        last: list[int | None] = [None] * (len(text) + 1)  # the piece that ends before a character
-        before = [0] * (len(text) + 1)
-        begins = [0, *(ends[:-1] + 1).tolist()]
-        for at in begins:
-            last[at] = START
-        separate, stay_separate = self.separate, self.stay_separate
-        for a, b, p in zip(start[order].tolist(), end[order].tolist(), piece[order].tolist()):
-            left = last[a]
-            if left is None or last[b] is not None:
-                continue
-            if p == START or (separate[left, p] if (left, p) in separate else stay_separate(left, p)):
-                last[b], before[b] = p, a
-        found = []
-        for begin, at in zip(begins, ends.tolist()):
-            ids: list[int] = []
-            while at > begin:
-                a, p = before[at], last[at]
-                ids += [p] if p != START else [self.bytes[b] for b in reversed(text[a:at].encode())]
-                at = a
-            found.append(np.array(ids[::-1], np.uint32))
-        return found
+        # All chunks advance together: first the edges from their first characters, then from the second ones.
+        step = start - np.repeat(begins, sizes + 1)[start]
+        step = step.astype(np.uint16 if len(step) and step.max() < 1 << 16 else np.int64)  # short numbers sort faster
+        order = np.argsort(step, kind="stable")
+        start, end, piece = start[order], end[order], piece[order]
+        bounds = np.searchsorted(step[order], np.arange(int(sizes.max()) + 1))
+        last = np.full(len(text) + 1, UNREACHED)  # the piece that ends before a character
+        before = np.zeros(len(text) + 1, np.int64)
+        last[begins] = START
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            open_ = a + np.flatnonzero((last[start[a:b]] != UNREACHED) & (last[end[a:b]] == UNREACHED))
+            known = piece[open_] != START
+            known[known] = ~self.stay_separate(last[start[open_[known]]], piece[open_[known]])
+            taken = open_[~known]
+            last[end[taken]], before[end[taken]] = piece[taken], start[taken]
+        if 8 * len(self.fresh) > len(self.pairs):
+            self._keep_fresh_pairs()
+        # Back from the ends, again all chunks together.
+        at, left, steps = ends, begins, []
+        while len(at := at[more := at > left]):
+            left = left[more]
+            steps.append(at)
+            at = before[at]
+        reached = np.sort(np.concatenate(steps)) if steps else np.zeros(0, np.int64)
+        ids, counts = last[reached], np.ones(len(reached), np.int64)
+        unknown = np.flatnonzero(ids == START)
+        spelled = [[self.bytes[b] for b in text[i - 1].encode()] for i in reached[unknown].tolist()]
+        counts[unknown] = [len(s) for s in spelled]
+        out = np.repeat(ids, counts)
+        out[out == START] = [i for s in spelled for i in s]
+        total = np.concatenate([[0], np.cumsum(counts)])
+        return out.astype(np.uint32), total[np.searchsorted(reached, ends, "right")] - total[np.searchsorted(reached, begins, "right")]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of whole texts."""
@@ -161,6 +186,17 @@ class PieceEncoder:
         self.chunks.settle()
         return [table.joined(numbers) for table, numbers in rows]
 
+
+class PieceDecoder:
+    """Turns ids back into text."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        contents = [bytes([int(p[3:5], 16)]) if k == "b" else p.replace(SPACE, " ").encode() if k == "n" else b""
+                    for p, k in zip(vocabulary.pieces, vocabulary.kinds)]
+        self.contents = np.frombuffer(b"".join(contents), np.uint8)
+        self.content_sizes = np.array([len(c) for c in contents])
+        self.content_starts = np.cumsum(self.content_sizes) - self.content_sizes
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids; bytes that are no valid text become replacement characters."""
         sizes = self.content_sizes[ids]
@@ -181,18 +217,21 @@ def _lists(rows: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
-def encode(df: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(df: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> DataFrame:
     """``df`` (with a column text) and its ``ids``, an array of integers; null texts count as empty.
 
-    A column of ``df`` named ids is replaced.
+    With ``verify`` also ``restored``: whether decoding the ids gives the text back.
+    Columns of ``df`` with the added names are replaced.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        encoder = _encoder(vocabulary)
+        encoder, decoder = _encoder(vocabulary), PieceDecoder(vocabulary)
         for batch in batches:
-            yield [_lists(list(in_portions(encoder.encode, texts(batch), 3_000_000)))]
+            contents = texts(batch)
+            found = list(in_portions(encoder.encode, contents, 1_000_000))
+            yield [_lists(found)] + [[decoder.decode(ids) == text for ids, text in zip(found, contents)]] * verify
 
-    return with_columns(df, "ids array<int>", run)
+    return with_columns(df, "ids array<int>" + ", restored boolean" * verify, run)
 
 
 def decode(df: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -202,11 +241,11 @@ def decode(df: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        encoder = _encoder(vocabulary)
+        decoder = PieceDecoder(vocabulary)
         for batch in batches:
             lists = batch.column(batch.schema.get_field_index("ids"))
             values, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
-            yield [[encoder.decode(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]]
+            yield [[decoder.decode(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]]
 
     return with_columns(df, "decoded string", run)
 
@@ -219,6 +258,5 @@ def model_path(path: str | None = None) -> str:
 def encoded_documents(spark: SparkSession, tables_dir: str, model: str | None = None) -> DataFrame:
     """Encode every document and decode it again: (doc_id, n_ids, ids, restored)."""
     vocabulary = Vocabulary.load(model_path(model))
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return decode(encode(docs, vocabulary), vocabulary).select(
-        "doc_id", F.size("ids").alias("n_ids"), "ids", (F.col("decoded") == F.col("text")).alias("restored"))
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    return encode(docs, vocabulary, verify=True).select("doc_id", F.size("ids").alias("n_ids"), "ids", "restored")

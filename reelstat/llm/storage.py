@@ -1,10 +1,9 @@
-"""Intermediate tables and files in the shared checkpoint folder."""
+"""Intermediate tables in the shared checkpoint folder."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,27 +26,6 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def filesystem(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system that a URI or plain path names, and the path within it."""
-    if uri.startswith("file:/"):
-        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(uri) if "://" in uri else (fs.LocalFileSystem(), uri)
-
-
-def put(uri: str, parts) -> None:
-    """Write a file so that it appears under its name only when complete.
-
-    A task that runs twice writes the same content under the same name.
-    """
-    system, path = filesystem(uri)
-    system.create_dir(path.rpartition("/")[0], recursive=True)
-    unfinished = f"{path}.{uuid.uuid4().hex}.tmp"
-    with system.open_output_stream(unfinished) as out:
-        for part in parts:
-            out.write(part)
-    system.move(unfinished, path)
-
-
 def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows, else as it is.
 

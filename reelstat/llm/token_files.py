@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from reelstat.llm.arrow import arrow_schema, texts
 from reelstat.llm.encoding import TextEncoder, in_portions
-from reelstat.llm.storage import filesystem, fresh_folder, put, written
+from reelstat.llm.storage import fresh_folder, written
 from reelstat.llm.wavelet import WaveletFile, build
+from reelstat.sources.raw_files import filesystem, put
 
 END_ID = 2
 FILE_TOKENS = 2_000_000

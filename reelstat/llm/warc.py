@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.llm.arrow import arrow_schema
-from reelstat.llm.storage import filesystem, fresh_folder, put, sized_broadcast, written
+from reelstat.llm.storage import fresh_folder, sized_broadcast, written
+from reelstat.sources.raw_files import filesystem, put
 
 SEGMENT_BYTES = 64 * 1024
 CHUNK_BYTES = 16 * 1024

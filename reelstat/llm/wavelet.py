@@ -31,7 +31,7 @@ def build(ids: np.ndarray, doc_ids: list[int | None], lengths: np.ndarray) -> by
     blocks: list[bytes] = []
     planes = []
     for shift in range(max(1, (len(present) - 1).bit_length()) - 1, -1, -1) if len(ids) else ():
-        ones = (symbols >> shift & 1).astype(bool)
+        ones = (symbols & symbols.dtype.type(1 << shift)).astype(bool)
         packed = np.packbits(ones)
         cut = [packed[i:i + BLOCK_BITS // 8] for i in range(0, len(packed), BLOCK_BITS // 8)]
         before = np.cumsum([0] + [int(np.bitwise_count(c).sum()) for c in cut])
@@ -39,7 +39,7 @@ def build(ids: np.ndarray, doc_ids: list[int | None], lengths: np.ndarray) -> by
         blocks += parts
         planes.append({"zeros": int(len(ids) - before[-1]), "ones_before": before[:-1].tolist(),
                        "sizes": [len(p) for p in parts]})
-        symbols = np.concatenate([symbols[~ones], symbols[ones]])
+        symbols = np.concatenate([np.compress(~ones, symbols), np.compress(ones, symbols)])
     head = {"tokens": len(ids), "alphabet": present.tolist(), "doc_ids": doc_ids, "lengths": lengths.tolist(),
             "planes": planes}
     text = pack.compress(json.dumps(head).encode())
@@ -131,7 +131,7 @@ class WaveletFile:
             plane = self.planes[level]
             ones = np.concatenate([self._unpacked(level, i) for i in range(len(plane["sizes"]))]).view(bool)
             earlier = np.empty_like(symbols)
-            earlier[~ones] = symbols[:plane["zeros"]]
-            earlier[ones] = symbols[plane["zeros"]:] | (1 << len(self.planes) - 1 - level)
+            earlier[np.flatnonzero(~ones)] = symbols[:plane["zeros"]]
+            earlier[np.flatnonzero(ones)] = symbols[plane["zeros"]:] | (1 << len(self.planes) - 1 - level)
             symbols = earlier
         return self.alphabet[symbols]

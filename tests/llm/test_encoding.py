@@ -40,13 +40,14 @@ def test_text_encoder_equals_the_library(description):
 
 def test_piece_encoder_equals_the_library_and_decodes(tokenizers):
     path = pieces.model_path(f"{tokenizers}/piece_bpe_32k.model")
-    library, encoder = sentencepiece.SentencePieceProcessor(model_file=path), pieces.PieceEncoder(pieces.Vocabulary.load(path))
+    library, vocabulary = sentencepiece.SentencePieceProcessor(model_file=path), pieces.Vocabulary.load(path)
+    encoder, decoder = pieces.PieceEncoder(vocabulary), pieces.PieceDecoder(vocabulary)
     draw = random.Random(3)
     texts = [t or "" for t in ODD] + [prose(i, 50) for i in range(20)]
     texts += ["".join(draw.choice(["th", "e", " ", "in", "é", "\n", "▁", "1", "😀", "\0"]) for _ in range(15)) for _ in range(500)]
     found = encoder.encode(texts)
     assert [f.tolist() for f in found] == [library.encode(t) for t in texts]
-    assert [encoder.decode(f) for f in found] == [t.replace("▁", " ") for t in texts]
+    assert [decoder.decode(f) for f in found] == [t.replace("▁", " ") for t in texts]
 
 
 @pytest.mark.parametrize("ids", [[], [7], [7, 7, 7], [1, 2, 70_000], list(np.random.default_rng(1).integers(0, 300, 2000))])
