@@ -79,11 +79,11 @@ class WordHasher:
         return hashes, starts, np.searchsorted(starts, begins)
 
 
-def slices(texts: list[bytes], most_bytes: int = 2_000_000) -> Iterator[tuple[int, int]]:
-    """Ranges of texts that hold about ``most_bytes`` together, or one longer text."""
+def slices(texts: list[bytes] | list[str], most: int = 2_000_000) -> Iterator[tuple[int, int]]:
+    """Ranges of texts whose lengths add up to about ``most``, or one longer text."""
     start, size = 0, 0
     for i, text in enumerate(texts):
-        if i > start and size + len(text) > most_bytes:
+        if i > start and size + len(text) > most:
             yield start, i
             start, size = i, 0
         size += len(text)

@@ -38,11 +38,11 @@ PARTS = 128
 PIVOTS = 64
 
 
-def shingle_sets(contents: list[bytes]) -> Iterator[np.ndarray]:
+def shingle_sets(contents: list[str]) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text; shorter texts are one shingle, blank ones none."""
     hasher = WordHasher(fold=True)
     for a, b in slices(contents):
-        words, _, begins = hasher.words(contents[a:b])
+        words, _, begins = hasher.words([t.encode() for t in contents[a:b]])
         sequence = Sequences(words)
         windows = sequence.windows(SHINGLE)
         for start, end in zip(begins[:-1], begins[1:]):
@@ -56,13 +56,17 @@ def frequent_shingles(docs: DataFrame, most: int = 200_000) -> np.ndarray:
     """Shingles that at least three different texts of one batch hold, the ``most`` common ones at most."""
     kinds = "shingle long, n long"
     schema = arrow_schema(kinds)
+    limits = np.arange(16, dtype=np.uint64) << np.uint64(60)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(shingle_sets(list({t.encode() for t in texts(batch)})))
-            values, counts = np.unique(np.concatenate(found) if found else np.zeros(0, np.uint64), return_counts=True)
-            often = counts >= 3
-            yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])], schema=schema)
+            found = list(shingle_sets(list(set(texts(batch)))))
+            # The sets are sorted, so one range of hashes after the other is counted, in little memory.
+            cuts = [np.append(np.searchsorted(f, limits), len(f)) for f in found]
+            for i in range(len(limits) if found else 0):
+                values, counts = np.unique(np.concatenate([f[c[i]:c[i + 1]] for f, c in zip(found, cuts)]), return_counts=True)
+                often = counts >= 3
+                yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])], schema=schema)
 
     rows = (docs.select("text").mapInArrow(run, kinds).groupBy("shingle").agg(F.sum("n").alias("n"))
             .orderBy(F.desc("n"), "shingle").limit(most).select("shingle").toPandas())
@@ -81,7 +85,7 @@ def described(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
         ordered = np.append(frequent, np.uint64(0))  # past the end, no hash is found but 0 itself
         for batch in batches:
             rows, seen = [], set()
-            for found in shingle_sets([t.encode() for t in texts(batch)]):
+            for found in shingle_sets(texts(batch)):
                 n = len(found)
                 if not n:
                     rows.append((0, None, None, []))
@@ -135,7 +139,7 @@ def links(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ours, theirs = (shingle_sets([t.encode() for t in batch.column(i).to_pylist()]) for i in (2, 3))
+            ours, theirs = (shingle_sets(batch.column(i).to_pylist()) for i in (2, 3))
             linked = []
             for x, y in zip(ours, theirs):
                 common = len(np.intersect1d(x, y, assume_unique=True))
