@@ -1,15 +1,17 @@
 """Find test items that training documents contain, also in edited form.
 
-Word 4-grams of the items are looked up in every document. An item's seeds are
-the rarer half of its 4-grams, counted over all documents, so phrases that are
-common anyway start no comparison. Around each seed a document's words are
-aligned with the item's by Smith-Waterman, which tolerates replaced, added and
-missing words; the score is the share of the item that the alignment covers.
+Every document is searched for the word 4-grams of the items. Around each 4-gram
+that a document shares with an item, the document's words are aligned with the
+item's by Smith-Waterman, which tolerates replaced, added and missing words; the
+score is the share of the item that the alignment covers. A passage that holds
+too few of the item's words to reach the wanted score is not aligned, so phrases
+that are common anyway cost little.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +20,14 @@ from pyspark.sql import functions as F
 
 from reelstat.llm.arrow import arrow_schema, texts
 from reelstat.llm.hashing import PUNCTUATED, Sequences, WordHasher, inside, slices
-from reelstat.llm.storage import sized_broadcast, written
 
 GRAM = 4
 GAP, MISMATCH = 1.0, 1.0  # what a word costs that is added, missing or replaced; a match gains 1
-MOST_GRAMS = 2_000_000  # of one pass over the documents
+MOST_CHARACTERS = 10_000_000  # of the items searched for in one pass over the documents
 
 
-def _contents(batch: pa.RecordBatch) -> list[bytes]:
-    return [t.lower().encode() for t in texts(batch)]
+def _contents(values: list[str]) -> list[bytes]:
+    return [t.lower().encode() for t in values]
 
 
 def _mark() -> Column:
@@ -34,44 +35,30 @@ def _mark() -> Column:
     return F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
 
 
-def item_grams(items: DataFrame) -> DataFrame:
-    """(gram, item_id): the distinct word 4-grams of every item."""
-    schema = arrow_schema("gram long, item_id long")
+class Items:
+    """The words and 4-grams of test items, and which items hold a 4-gram."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def __init__(self, ids: list[int | None], contents: list[bytes]):
         hasher = WordHasher(blank=PUNCTUATED)
-        for batch in batches:
-            for item_id, content in zip(batch.column(0).to_pylist(), _contents(batch)):
-                grams = np.unique(Sequences(hasher.words([content])[0]).windows(GRAM)).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array([item_id] * len(grams), pa.int64())], schema=schema)
-
-    return written(items.select("item_id", "text").mapInArrow(run, "gram long, item_id long").distinct(), "item-grams")
-
-
-def places_of(docs: DataFrame, grams: np.ndarray) -> DataFrame:
-    """(gram, doc_id, mark, at): where the documents hold one of the sorted ``grams``."""
-    kinds = "gram long, doc_id long, mark long, at int"
-    schema = arrow_schema(kinds)
-    known = np.zeros(1 << 22, bool)
-    known[(grams & np.uint64(len(known) - 1)).astype(np.int64)] = True
-    bits = np.packbits(known)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, likely = WordHasher(blank=PUNCTUATED), np.unpackbits(bits).view(bool)
-        for batch in batches:
-            contents = _contents(batch)
-            for a, b in slices(contents):
-                words, _, begins = hasher.words(contents[a:b])
-                found = Sequences(words).windows(GRAM)
-                at = np.flatnonzero(likely[(found & np.uint64(len(likely) - 1)).astype(np.int64)]
-                                    & inside(begins, GRAM, len(words)))
-                at = at[np.isin(found[at], grams)]
-                owner = np.searchsorted(begins, at, side="right") - 1
-                rows = batch.slice(a, b - a).take(pa.array(owner))
-                yield pa.RecordBatch.from_arrays([pa.array(found[at].view(np.int64)), rows.column(0), rows.column(2),
-                                                  pa.array((at - begins[owner]).astype(np.int32))], schema=schema)
-
-    return docs.select("doc_id", "text", _mark().alias("mark")).mapInArrow(run, kinds)
+        self.ids, self.words = ids, []
+        for a, b in slices(contents):
+            words, _, begins = hasher.words(contents[a:b])
+            self.words += np.split(words, begins[1:-1])
+        self.grams = [Sequences(words).windows(GRAM) for words in self.words]
+        every = np.concatenate([np.empty(0, np.uint64), *self.grams])
+        order = np.argsort(every)
+        self.sorted = every[order]
+        self.owners = np.repeat(np.arange(len(ids)), [len(g) for g in self.grams])[order]
+
+    def known(self, grams: np.ndarray) -> np.ndarray:
+        """Which of ``grams`` an item holds."""
+        return np.searchsorted(self.sorted, grams, "left") < np.searchsorted(self.sorted, grams, "right")
+
+    def holders(self, grams: np.ndarray) -> np.ndarray:
+        """The numbers of the items that hold one of ``grams``."""
+        grams = np.unique(grams)
+        ranges = zip(np.searchsorted(self.sorted, grams, "left"), np.searchsorted(self.sorted, grams, "right"))
+        return np.unique(np.concatenate([self.owners[a:b] for a, b in ranges]))
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
@@ -90,30 +77,54 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
     return best, end
 
 
-def _aligned(candidates: DataFrame) -> DataFrame:
-    """(doc_id, mark, item_id, score, last_word) from (doc_id, mark, item_id, text, item, places)."""
+def best_passage(item: np.ndarray, words: np.ndarray, places: np.ndarray, min_score: float) -> tuple[float, int]:
+    """(score, last word) of the passage around ``places`` that covers most of the item; (0, 0) below ``min_score``."""
+    best, reach = (0.0, 0), 2 * len(item)
+    # Places within reach of each other lie in one passage.
+    for group in np.split(places, np.flatnonzero(np.diff(places) > reach) + 1):
+        start = max(0, group[0] - reach)
+        passage = words[start:group[-1] + reach]
+        # No alignment matches more words than the passage holds.
+        if np.isin(item, passage).sum() >= min_score * len(item):
+            score, end = align(item, passage)
+            best = max(best, (score / len(item), int(start) + end))
+    return best if best[0] >= min_score else (0.0, 0)
+
+
+def _held(docs: DataFrame, items: Items, min_score: float) -> DataFrame:
+    """(doc_id, mark, item_id, score, last_word) of the items that the documents hold."""
     kinds = "doc_id long, mark long, item_id long, score double, last_word long"
     schema = arrow_schema(kinds)
+    known = np.zeros(1 << 22, bool)
+    known[(items.sorted & np.uint64(len(known) - 1)).astype(np.int64)] = True
+    bits = np.packbits(known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher(blank=PUNCTUATED)
+        hasher, likely = WordHasher(blank=PUNCTUATED), np.unpackbits(bits).view(bool)
         for batch in batches:
-            scores, ends = [], []
-            for text, item, places in zip(*(batch.column(i).to_pylist() for i in (3, 4, 5))):
-                words, wanted = (hasher.words([t.lower().encode()])[0] for t in (text, item))
-                places, best = np.unique(places), (0.0, 0)
-                reach = 2 * len(wanted)
-                # Seeds within reach of each other lie in one passage.
-                for group in np.split(places, np.flatnonzero(np.diff(places) > reach) + 1):
-                    start = max(0, group[0] - reach)
-                    score, end = align(wanted, words[start:group[-1] + reach])
-                    best = max(best, (score / len(wanted), start + end))
-                scores.append(best[0])
-                ends.append(best[1])
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(scores, pa.float64()), pa.array(ends, pa.int64())],
-                                             schema=schema)
-
-    return candidates.select("doc_id", "mark", "item_id", "text", "item", "places").mapInArrow(run, kinds)
+            contents = _contents(texts(batch))
+            for a, b in slices(contents):
+                words, _, begins = hasher.words(contents[a:b])
+                grams = Sequences(words).windows(GRAM)
+                at = np.flatnonzero(likely[(grams & np.uint64(len(likely) - 1)).astype(np.int64)]
+                                    & inside(begins, GRAM, len(words)))
+                at = at[items.known(grams[at])]
+                owners, firsts = np.unique(np.searchsorted(begins, at, side="right") - 1, return_index=True)
+                rows, found = [], []
+                for owner, places in zip(owners, np.split(at, firsts[1:])):
+                    text = words[begins[owner]:begins[owner + 1]]
+                    for i in items.holders(grams[places]):
+                        shared = places[np.isin(grams[places], items.grams[i])] - begins[owner]
+                        score, end = best_passage(items.words[i], text, shared, min_score)
+                        if score:
+                            rows.append(a + owner)
+                            found.append((items.ids[i], score, end))
+                held = batch.take(pa.array(rows, pa.int64()))
+                yield pa.RecordBatch.from_arrays(
+                    [held.column(0), held.column(2), *(pa.array([f[k] for f in found], schema.field(k + 2).type) for k in range(3))],
+                    schema=schema)
+
+    return docs.select("doc_id", "text", _mark().alias("mark")).mapInArrow(run, kinds)
 
 
 def contaminated(docs: DataFrame, items: DataFrame, min_score: float = 0.5) -> DataFrame:
@@ -123,30 +134,16 @@ def contaminated(docs: DataFrame, items: DataFrame, min_score: float = 0.5) -> D
     not count. ``score`` is 1 for a whole unchanged copy and ``last_word`` the number
     of words up to its end; ``mark`` is the checksum of the text, which tells rows
     apart that share a doc_id. Null and empty texts, and items of fewer than four
-    words, match nothing. Items that hold the same 4-grams are all reported.
+    words, match nothing. A document is judged by its own words alone, whatever
+    other documents hold. Items that hold the same 4-grams are all reported.
     """
-    grams = item_grams(items)
-    total, found = grams.count(), []
-    blocks = max(1, -(-total // MOST_GRAMS))
+    items = items.select("item_id", "text").where("text is not null").distinct()
+    blocks = max(1, -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // MOST_CHARACTERS))
+    found = []
     for block in range(blocks):
-        part = grams.where(F.pmod("gram", F.lit(blocks)) == block).select("gram").distinct().toPandas()
-        found.append(places_of(docs, np.sort(part["gram"].to_numpy(np.int64).view(np.uint64))))
-    places = found[0]
-    for more in found[1:]:
-        places = places.unionByName(more)
-    places = written(places, "gram-places")
-    counts = places.select("gram", "doc_id").distinct().groupBy("gram").count()
-    counted = grams.join(counts, "gram")
-    usual = counted.groupBy("item_id").agg(F.percentile_approx("count", 0.5).alias("usual"))
-    seeds = counted.join(usual, "item_id").where(F.col("count") <= F.col("usual")).select("gram", "item_id")
-    candidates = written(places.join(seeds, "gram").groupBy("doc_id", "mark", "item_id")
-                         .agg(F.collect_list("at").alias("places")), "passages")
-    texts_of = docs.select(F.col("doc_id").alias("id"), _mark().alias("crc"), "text").where("text is not null")
-    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("crc") == F.col("mark"))
-    held = written(texts_of.join(sized_broadcast(written(candidates.select("doc_id", "mark").distinct(), "passage-ids"), 200_000),
-                                 same, "left_semi").distinct(), "passage-texts")
-    joined = candidates.join(held, same).join(items.select("item_id", F.col("text").alias("item")).distinct(), "item_id")
-    return _aligned(joined).where(F.col("score") >= min_score)
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+        found.append(_held(docs, Items(part["item_id"].to_pylist(), _contents(part["text"].to_pylist())), min_score))
+    return reduce(DataFrame.unionByName, found).distinct()
 
 
 def leaked_items(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -70,6 +70,18 @@ def test_contamination_finds_copies_and_edited_copies_only(table):
     assert {r.doc_id for r in found.where("score = 1").collect()} == {1, 3}
 
 
+def test_contamination_finds_an_edited_copy_beside_full_copies(table):
+    item = prose(300, 42)
+    words = item.split(" ")
+    changed = " ".join("changed" if i % 6 == 5 else w for i, w in enumerate(words))
+    for copies in (1, 5):
+        docs = [(0, f"{prose(301, 50)} {changed} {prose(302, 50)}"), (None, changed)]
+        docs += [(i + 1, f"{prose(i + 310, 40)} {item}") for i in range(copies)]
+        found = contamination.contaminated(table("doc_id long, text string", docs), table("item_id long, text string", [(7, item)]))
+        scores = {r.doc_id: r.score for r in found.collect()}
+        assert scores == {0: 29 / 42, None: 29 / 42} | {i + 1: 1.0 for i in range(copies)}
+
+
 def test_empty_tables(table):
     empty = table("doc_id long, text string", [])
     assert repeats.without_repeats(empty).count() == near_duplicates.near_duplicates(empty).count() == 0
