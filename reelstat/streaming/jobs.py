@@ -5,7 +5,7 @@ landed and returns; the matching ``read_*`` function reads the published result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstat.functions.words import words
@@ -18,7 +18,7 @@ MOVIE_STATS = "movie_id long, n_ratings long, k long, s double"
 FAVOURITES = "user_id long, neg_rating double, movie_id long"
 LOADED = "file string, line_no long, user_id long, movie_id long, rating double, ts long"
 QUARANTINE = "file string, line_no long, value string, reason string"
-HOURLY = "movie_id long, hour_start timestamp, hour_end timestamp, n long"
+HOURLY = "batch_id long, movie_id long, hour_start timestamp, hour_end timestamp, n long, passed timestamp"
 
 
 def _start(df: DataFrame, checkpoint: str, sink, once: bool, mode: str = "update"):
@@ -171,23 +171,40 @@ def read_incremental_load(spark: SparkSession, output: str) -> DataFrame:
 
 def run_hourly_counts(spark: SparkSession, landing: str, output: str, checkpoint: str,
                       lateness: str = "1 day", files_per_batch: int | None = None, once: bool = True):
-    """Ratings per movie per clock hour (UTC), each hour published once it closes.
+    """Publish each batch's ratings per movie and clock hour (UTC).
 
-    An hour closes when the watermark -- the largest rating time seen minus
-    ``lateness`` -- passes its end; later lines for a closed hour are dropped.
+    ``passed`` is the largest rating time of the rows less ``lateness``. The
+    largest ``passed`` of the batches so far is the watermark, by which
+    ``read_hourly_counts`` tells closed hours and late ratings.
     """
     lines = export_line_stream(spark, landing, files_per_batch)
     events = (_valid(lines).where(F.col("ts").isNotNull())
-              .withColumn("event_time", F.timestamp_seconds("ts"))
-              .withWatermark("event_time", lateness))
-    counts = (events.groupBy("movie_id", F.window("event_time", "1 hour").alias("w"))
-              .agg(F.count(F.lit(1)).alias("n"))
-              .select("movie_id", F.col("w.start").alias("hour_start"), F.col("w.end").alias("hour_end"), "n"))
+              .select("movie_id", F.timestamp_seconds("ts").alias("event_time")))
+    passed = F.max("event_time") - F.lit(lateness).cast("interval")
 
     def sink(batch, batch_id):
-        publish.write_batch(batch, output, batch_id)
-    return _start(counts, checkpoint, sink, once, mode="append")
+        counts = (batch.groupBy("movie_id", F.window("event_time", "1 hour").alias("w"))
+                  .agg(F.count(F.lit(1)).alias("n"), passed.alias("passed"))
+                  .select(F.lit(batch_id).cast("long").alias("batch_id"), "movie_id", F.col("w.start").alias("hour_start"),
+                          F.col("w.end").alias("hour_end"), "n", "passed"))
+        publish.write_batch(counts, output, batch_id)
+    return _start(events, checkpoint, sink, once, mode="append")
 
 
 def read_hourly_counts(spark: SparkSession, output: str) -> DataFrame:
-    return publish.read_appended(spark, output, HOURLY)
+    """(movie_id, hour_start, hour_end, n, n_late, closed): every timed rating, counted once.
+
+    An hour is closed when the watermark has passed its end; ``n`` of an open hour
+    may still grow. ``n_late`` counts the ratings that came after their hour had
+    closed, which ``n`` leaves out.
+    """
+    counts = publish.read_appended(spark, output, HOURLY)
+    in_order = Window.orderBy("batch_id")  # one row per batch
+    marks = counts.groupBy("batch_id").agg(F.max("passed").alias("passed")).select(
+        "batch_id", F.max("passed").over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+        F.max("passed").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("now"))
+    late = F.coalesce(F.col("hour_end") <= F.col("before"), F.lit(False))
+    return (counts.drop("passed").join(marks, "batch_id").groupBy("movie_id", "hour_start", "hour_end")
+            .agg(F.sum(F.when(late, 0).otherwise(F.col("n"))).alias("n"),
+                 F.sum(F.when(late, F.col("n")).otherwise(0)).alias("n_late"),
+                 F.max(F.col("hour_end") <= F.col("now")).alias("closed")))

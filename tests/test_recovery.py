@@ -33,6 +33,17 @@ def test_streams_load_old_files_and_files_that_arrive_out_of_order(spark, tmp_pa
     assert sorted(map(tuple, found)) == [(1, 2), (1, 3), (7, 7)]
 
 
+def test_hourly_counts_hold_closed_open_and_late_ratings(spark, tmp_path):
+    landing, output, state = tmp_path / "landing", str(tmp_path / "out"), str(tmp_path / "state")
+    landing.mkdir()
+    hour, day = 3600, 86_400
+    for name, times in [("a.csv", [0, 10, hour, 3 * day]), ("b.csv", [20, 3 * day + 5, 2 * day + hour])]:
+        land(landing, name, [f"{i},1,3.0,{t}" for i, t in enumerate(times)])
+        jobs.run_hourly_counts(spark, str(landing), output, state)
+    found = jobs.read_hourly_counts(spark, output).select(F.unix_timestamp("hour_start"), "n", "n_late", "closed").collect()
+    assert sorted(map(tuple, found)) == [(0, 2, 1, True), (hour, 1, 0, True), (2 * day + hour, 1, 0, False), (3 * day, 2, 0, False)]
+
+
 def test_a_failed_version_does_not_block_the_next(spark, tmp_path):
     root = str(tmp_path / "store")
     versioned.write_next(spark.range(3), root)
