@@ -13,7 +13,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm.storage import written
+from reelstat.llm.storage import sized_broadcast, written
 
 # Verdict, host and path. A rule fits the host and its subdomains, and paths that start with the path.
 SITE_RULES = (
@@ -55,23 +55,32 @@ def tokens(url: Column) -> Column:
     return F.array_distinct(named)
 
 
-def mine(labelled: DataFrame, min_support: float = 0.005, min_rows: int = 20, min_confidence: float = 0.8,
-         tokens_each: int = 16) -> DataFrame:
+def mine(labelled: DataFrame, min_rows: int = 20, min_confidence: float = 0.8, tokens_each: int = 16) -> DataFrame:
     """Rules (tokens, confidence, rarest) that foretell ``bad`` in ``labelled`` (url, bad).
 
-    A rule needs ``min_support`` of the distinct URLs and at least ``min_rows`` of
-    them. Mining looks at the first ``tokens_each`` tokens of a URL, which bounds
-    the combinations of one long URL; matching looks at all tokens. Null URLs and
-    labels are left out. Without bad URLs there are no rules.
+    A rule needs ``min_rows`` distinct bad URLs, however many are labelled. Tokens
+    of fewer bad URLs are in no rule and are left out first. Tokens that always
+    occur together count as one, and tokens of bad URLs only are rules by
+    themselves, so neither multiplies the combinations. Each entry of ``tokens``
+    lists such interchangeable tokens; a URL must hold one of every entry. Mining
+    looks at the first ``tokens_each`` tokens of a URL; matching looks at all
+    tokens. Null URLs and labels are left out. Without bad URLs there are no rules.
     """
-    known = (labelled.where("url is not null and bad is not null").groupBy("url").agg(F.max("bad").alias("bad"))
-             .select(F.slice(tokens(F.col("url")), 1, tokens_each).alias("tokens"), "bad"))
-    known = written(known.select(F.when(F.col("bad"), F.concat("tokens", F.array(F.lit("bad"))))
-                                 .otherwise(F.col("tokens")).alias("items")), "labelled-urls")
-    rows = max(1, known.count())
-    model = FPGrowth(itemsCol="items", minSupport=min(1.0, max(min_support, min_rows / rows)),
-                     minConfidence=min_confidence).fit(known)
-    sizes = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
+    known = labelled.where("url is not null and bad is not null").groupBy("url").agg(F.max("bad").alias("bad"))
+    known = written(known.select("url", "bad", F.explode(F.slice(tokens(F.col("url")), 1, tokens_each)).alias("token")),
+                    "labelled-urls")
+    places = [F.bit_xor(F.xxhash64(F.lit(i), "url")).alias(f"places_{i}") for i in range(2)]
+    kinds = written(known.groupBy("token").agg(F.count("*").alias("n"), F.count_if("bad").alias("n_bad"), *places)
+                    .where(F.col("n_bad") >= min_rows).groupBy("n", "n_bad", "places_0", "places_1")
+                    .agg(F.min("token").alias("token"), F.array_sort(F.collect_list("token")).alias("same"))
+                    .select("token", "same", "n", "n_bad"), "url-tokens")
+    unsure = written(kinds.where("n_bad < n").select("token"), "unsure-url-tokens")
+    items = (known.join(sized_broadcast(unsure, 200_000), "token").groupBy("url", "bad").agg(F.collect_list("token").alias("items"))
+             .select(F.when(F.col("bad"), F.concat("items", F.array(F.lit("bad")))).otherwise(F.col("items")).alias("items")))
+    items = written(items, "url-items")
+    # Half a row less, so that rounding cannot ask for one more.
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (min_rows - 0.5) / max(1, items.count())),
+                     minConfidence=min_confidence).fit(items)
     rules = (model.associationRules.where(F.col("consequent")[0] == "bad")
              .select(F.array_sort("antecedent").alias("tokens"), "confidence"))
     rules = written(rules, "url-rules")
@@ -81,15 +90,18 @@ def mine(labelled: DataFrame, min_support: float = 0.005, min_rows: int = 20, mi
     said = (longer.join(part, "token").where((F.size("shorter") < F.size("tokens")) & (F.col("surer") >= F.col("confidence"))
                                              & (F.size(F.array_except("shorter", "tokens")) == 0))
             .select("tokens").distinct())
-    return (rules.join(said, "tokens", "left_anti").withColumn("token", F.explode("tokens")).join(sizes, "token")
-            .groupBy("tokens", "confidence").agg(F.min(F.struct("freq", "token"))["token"].alias("rarest")))
+    combined = (rules.join(said, "tokens", "left_anti").withColumn("token", F.explode("tokens")).join(kinds, "token")
+                .groupBy(F.col("tokens").alias("rule"), "confidence")
+                .agg(F.collect_list("same").alias("tokens"), F.min(F.struct("n", "same"))["same"].alias("rarest")))
+    sure = kinds.where("n_bad = n").select(F.array("same").alias("tokens"), F.lit(1.0).alias("confidence"), F.col("same").alias("rarest"))
+    return combined.select("tokens", "confidence", "rarest").unionByName(sure)
 
 
 def matched(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """The distinct values of ``url`` in ``urls`` that hold all tokens of a mined rule."""
     held = urls.select("url").where("url is not null").distinct().withColumn("held", tokens(F.col("url")))
-    return (held.withColumn("rarest", F.explode("held")).join(rules.select("rarest", "tokens"), "rarest")
-            .where(F.size(F.array_except("tokens", "held")) == 0).select("url").distinct())
+    return (held.withColumn("rarest", F.explode("held")).join(rules.select(F.explode("rarest").alias("rarest"), "tokens"), "rarest")
+            .where(F.forall("tokens", lambda same: F.arrays_overlap(same, F.col("held")))).select("url").distinct())
 
 
 def judge(pages: DataFrame, mined: DataFrame, rules=SITE_RULES) -> DataFrame:

@@ -70,6 +70,13 @@ def test_mined_rules_block_what_labels_show(table):
     assert mined.where(F.size("tokens") > 1).count() == 0  # shorter rules say the same
 
 
+def test_a_small_bad_host_gets_a_rule_among_many_urls(table):
+    labelled = [(f"http://{'spam' if i < 25 else f'h{i % 90}'}.net/a/{i}", i < 25 or i % 7 == 0) for i in range(8000)]
+    mined = url_rules.mine(table("url string, bad boolean", labelled))
+    pages = table("page_id long, url string", [(1, "http://spam.net/b"), (2, "http://h1.net/a")])
+    assert {r.page_id: r.verdict for r in url_rules.judge(pages, mined).collect()} == {1: "block", 2: "allow"}
+
+
 def test_quality_counts_equal_brute_force(table):
     texts = ODD + [prose(1, 30) + " " + prose(1, 30), "a | b\n#x\na | b\n \n \n", "one two three four five six seven eight " * 3]
     rows = [(i, t, "s", "clash") for i, t in enumerate(texts)]
