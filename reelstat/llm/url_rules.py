@@ -55,20 +55,18 @@ def tokens(url: Column) -> Column:
     return F.array_distinct(named)
 
 
-def mine(labelled: DataFrame, min_rows: int = 20, min_confidence: float = 0.8, tokens_each: int = 16) -> DataFrame:
+def mine(labelled: DataFrame, min_rows: int = 20, min_confidence: float = 0.8) -> DataFrame:
     """Rules (tokens, confidence, rarest) that foretell ``bad`` in ``labelled`` (url, bad).
 
     A rule needs ``min_rows`` distinct bad URLs, however many are labelled. Tokens
     of fewer bad URLs are in no rule and are left out first. Tokens that always
     occur together count as one, and tokens of bad URLs only are rules by
     themselves, so neither multiplies the combinations. Each entry of ``tokens``
-    lists such interchangeable tokens; a URL must hold one of every entry. Mining
-    looks at the first ``tokens_each`` tokens of a URL; matching looks at all
-    tokens. Null URLs and labels are left out. Without bad URLs there are no rules.
+    lists such interchangeable tokens; a URL must hold one of every entry. Null URLs
+    and labels are left out. Without bad URLs there are no rules.
     """
     known = labelled.where("url is not null and bad is not null").groupBy("url").agg(F.max("bad").alias("bad"))
-    known = written(known.select("url", "bad", F.explode(F.slice(tokens(F.col("url")), 1, tokens_each)).alias("token")),
-                    "labelled-urls")
+    known = written(known.select("url", "bad", F.explode(tokens(F.col("url"))).alias("token")), "labelled-urls")
     places = [F.bit_xor(F.xxhash64(F.lit(i), "url")).alias(f"places_{i}") for i in range(2)]
     kinds = written(known.groupBy("token").agg(F.count("*").alias("n"), F.count_if("bad").alias("n_bad"), *places)
                     .where(F.col("n_bad") >= min_rows).groupBy("n", "n_bad", "places_0", "places_1")

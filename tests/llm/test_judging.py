@@ -77,6 +77,14 @@ def test_a_small_bad_host_gets_a_rule_among_many_urls(table):
     assert {r.page_id: r.verdict for r in url_rules.judge(pages, mined).collect()} == {1: "block", 2: "allow"}
 
 
+def test_rules_see_the_end_of_long_urls(table):
+    folders = "/".join(f"f{i}" for i in range(40))
+    labelled = [(f"http://a.net/{folders}/{i}?page=1&{'win' if i % 4 == 0 else 'id'}={i}", i % 4 == 0) for i in range(200)]
+    mined = url_rules.mine(table("url string, bad boolean", labelled))
+    pages = table("page_id long, url string", [(1, "http://b.net/x?win=3"), (2, f"http://a.net/{folders}?id=4")])
+    assert {r.page_id: r.verdict for r in url_rules.judge(pages, mined).collect()} == {1: "block", 2: "allow"}
+
+
 def test_quality_counts_equal_brute_force(table):
     texts = ODD + [prose(1, 30) + " " + prose(1, 30), "a | b\n#x\na | b\n \n \n", "one two three four five six seven eight " * 3]
     rows = [(i, t, "s", "clash") for i, t in enumerate(texts)]
