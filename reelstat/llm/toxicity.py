@@ -2,13 +2,14 @@
 
 Texts are folded first: lower case, look-alike letters of other alphabets and
 digits or signs standing for letters become plain letters. An Aho-Corasick
-automaton then finds every lexicon term at the start of a word. The weights
+automaton then finds every lexicon term at the start of a word; terms of two or
+three letters must be the whole word. The weights
 found are divided by the length of the text, so that one mild word in a long
 text counts less than in a short one. Terms inside an exception phrase (such as
 "trash can") do not count.
 
-The lexicon is learned from labelled texts: word beginnings that occur in toxic
-texts far more often than chance allows. Learning reads a bounded sample of
+The lexicon is learned from labelled texts: word beginnings and short words that
+occur in toxic texts far more often than chance allows. Learning reads a bounded sample of
 labelled texts; scoring reads every text whole.
 """
 
@@ -40,7 +41,9 @@ LOOKALIKES = str.maketrans({
 EXCEPTIONS = ("trash can", "trash bag", "trash bin", "clown fish", "clownfish", "circus clown", "sore loser")
 
 WORD = re.compile(r"[^\W_]+")
-SHORTEST, LONGEST = 4, 12  # characters of a term
+CLOSING = re.compile(r"!+(?![^\W_]|[@$!])")  # exclamation marks that end a word and stand for no letter
+SHORTEST, LONGEST = 4, 12  # characters of a word beginning
+WHOLE = " "  # ends the terms of two or three letters
 
 
 @dataclass(frozen=True)
@@ -53,7 +56,7 @@ class Lexicon:
 
 
 def fold(text: str) -> str:
-    return text.lower().translate(LOOKALIKES)
+    return CLOSING.sub(lambda m: "." * len(m[0]), text.lower()).translate(LOOKALIKES)
 
 
 def _labelled(docs: DataFrame, labels: DataFrame, toxic_rows: int, clean_rows: int) -> DataFrame:
@@ -71,12 +74,14 @@ def _labelled(docs: DataFrame, labels: DataFrame, toxic_rows: int, clean_rows: i
     return rows.join(F.broadcast(chosen), "labelled_id").select("text", "toxic")
 
 
-def _beginnings(words: set[str]) -> set[str]:
-    return {w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)}
+def _terms(words: set[str]) -> set[str]:
+    """The beginnings of longer words, and the words of two or three letters."""
+    return ({w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)}
+            | {w + WHOLE for w in words if 2 <= len(w) < SHORTEST})
 
 
 def _term_counts(sample: DataFrame, wanted: frozenset[str] | None) -> DataFrame:
-    """(term, n): texts holding each word beginning, near copies of one text counted once.
+    """(term, n): texts holding each term, near copies of one text counted once.
 
     Texts whose smallest hashed word triple is the same count as copies.
     """
@@ -87,7 +92,7 @@ def _term_counts(sample: DataFrame, wanted: frozenset[str] | None) -> DataFrame:
             for text in texts(batch):
                 words = WORD.findall(fold(text))
                 mark = min((zlib.crc32(" ".join(words[i:i + 3]).encode()) for i in range(max(1, len(words) - 2))))
-                found = _beginnings(set(words))
+                found = _terms(set(words))
                 found = found if wanted is None else found & wanted
                 terms += found
                 marks += [mark] * len(found)
@@ -117,7 +122,7 @@ def learn(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...] = EXCE
     """Learn a lexicon from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
     At most ``toxic_rows`` toxic and ``clean_rows`` clean texts are read, and the
-    ``max_terms`` most frequent word beginnings of toxic texts are tried. Held-out
+    ``max_terms`` most frequent terms of toxic texts are tried. Held-out
     documents and labels other than 0 and 1 are not used. Without toxic or clean
     rows the lexicon is empty and every text scores 0.
     """
@@ -160,18 +165,19 @@ def _rates(df: DataFrame, lexicon: Lexicon) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         find = ahocorasick.Automaton()
         for term, weight in lexicon.weights.items():
-            find.add_word(term, (len(term), weight))
+            word = term.removesuffix(WHOLE)
+            find.add_word(word, (len(word), weight, word != term))
         for phrase in lexicon.exceptions:
-            find.add_word(fold(phrase), (len(phrase), 0.0))
+            find.add_word(fold(phrase), (len(phrase), 0.0, False))
         if len(find):
             find.make_automaton()
         for batch in batches:
             rates = []
             for text in texts(batch):
                 text, hits, harmless = fold(text), [], []
-                for end, (size, weight) in find.iter(text) if len(find) else ():
+                for end, (size, weight, whole) in find.iter(text) if len(find) else ():
                     start = end - size + 1
-                    if start and text[start - 1].isalnum():
+                    if start and text[start - 1].isalnum() or whole and text[end + 1:end + 2].isalnum():
                         continue
                     if weight:
                         hits.append((start, weight))

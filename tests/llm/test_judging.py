@@ -29,6 +29,15 @@ def test_toxicity_learns_terms_and_sees_through_disguise(table):
     assert toxicity.without_toxic(odd, lexicon).collect() == odd.collect()
 
 
+def test_toxicity_learns_short_words_as_whole_words(table):
+    docs = [(i, f"{prose(i, 40)} {'you zug!' if i % 4 == 0 else 'the zugan'} {prose(i + 900, 20)}") for i in range(400)]
+    # The insult is made up for this test.
+    lexicon = toxicity.learn(table("doc_id long, text string", docs), table("doc_id long, toxic int", [(i, int(i % 4 == 0)) for i, _ in docs]))
+    trials = [(0, "what a ZUG"), (1, "zug!!"), (2, "a zugan"), (3, "bezug"), (4, "z.u.g")]
+    found = toxicity.score(table("doc_id long, text string", trials), lexicon)
+    assert {r.doc_id: r.predicted for r in found.collect()} == {0: 1, 1: 1, 2: 0, 3: 0, 4: 0}
+
+
 def test_toxicity_without_labels_scores_nothing(table):
     docs = table("doc_id long, text string", [(1, "some text")])
     lexicon = toxicity.learn(docs, table("doc_id long, toxic int", []))
