@@ -159,8 +159,8 @@ def _cut(toxic: list[float], clean: list[float]) -> float:
     return cut
 
 
-def _rates(df: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``df`` with ``rate``: the weight of all terms found, per word of the text."""
+def _rates(df: DataFrame, lexicon: Lexicon, name: str = "rate") -> DataFrame:
+    """``df`` with a column ``name``: the weight of all terms found, per word of the text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         find = ahocorasick.Automaton()
@@ -187,7 +187,7 @@ def _rates(df: DataFrame, lexicon: Lexicon) -> DataFrame:
                 rates.append(total / len(text.split()) if total else 0.0)
             yield [rates]
 
-    return with_columns(df, "rate double", run)
+    return with_columns(df, f"{name} double", run)
 
 
 def score(df: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -203,9 +203,10 @@ def score(df: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def without_toxic(df: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The rows of ``df`` that are not toxic, with their columns unchanged."""
-    rated = _rates(df.withColumn("_kept", F.struct(*[F.col(f"`{c}`") for c in df.columns])).select("text", "_kept"),
-                   lexicon)
-    return rated.where(F.col("rate") < lexicon.cut).select("_kept.*")
+    name = "rate"
+    while name in {c.lower() for c in df.columns}:
+        name += "_"
+    return _rates(df, lexicon, name).where(F.col(name) < lexicon.cut).drop(name)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,8 +22,10 @@ def test_toxicity_learns_terms_and_sees_through_disguise(table):
                              exceptions=("zonkhead valley",))
     assert {"grumblefool", "zonkhead"} <= {w[:11] for w in lexicon.weights}
     trials = [(0, "you GRUMBLEF00L"), (1, "a zоnkhead"), (2, "we saw zonkhead valley"), (3, "megazonkhead"), (4, prose(5, 50))]
-    found = toxicity.score(table("doc_id long, text string, rate string", trials), lexicon)
+    found = toxicity.score(table("doc_id long, text string, rate string", [(*t, "clash") for t in trials]), lexicon)
     assert {r.doc_id: r.predicted for r in found.collect()} == {0: 1, 1: 1, 2: 0, 3: 0, 4: 0}
+    clashing = table("Rate string, rate_ long, text string", [("clash", 1, "some text"), ("clash", 2, "you GRUMBLEF00L")])
+    assert toxicity.without_toxic(clashing, lexicon).collect() == clashing.where("rate_ = 1").collect()
     odd = table("doc_id long, text string", [(i, t) for i, t in enumerate(ODD)])
     assert {(r.score, r.predicted) for r in toxicity.score(odd, lexicon).collect()} == {(0.0, 0)}
     assert toxicity.without_toxic(odd, lexicon).collect() == odd.collect()
