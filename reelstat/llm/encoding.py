@@ -19,6 +19,7 @@ BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
 HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
 WRITTEN = {b: 256 + i for i, b in enumerate(HIDDEN)}
 SPACE_PAIRS = [chr(c) + " " for c in range(0x3001) if chr(c).isspace()]
+ASCII_PAIRS = [pair for pair in SPACE_PAIRS if pair.isascii()]
 
 
 def in_portions(encode: Callable[[list[str]], list], texts: list[str], characters: int = 1_000_000) -> Iterator:
@@ -80,41 +81,58 @@ def in_a_row(found: list[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
 class TextEncoder:
     """Encodes texts with the tokenizer whose JSON description is given.
 
-    Strings that look like special tokens are ordinary text. At most about
+    With ``special``, the strings of special tokens inside a text get those tokens' ids,
+    as the library does by itself; without, they are ordinary text. At most about
     ``most_pieces`` distinct pieces are remembered between calls.
     """
 
-    def __init__(self, description: str, most_pieces: int = 700_000):
+    def __init__(self, description: str, special: bool = True, most_pieces: int = 700_000):
         self.tokenizer = Tokenizer.from_str(description)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not special
+        names = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()] if special else []
+        self.special = re.compile("|".join(map(re.escape, names))) if names else None
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = [len(t) for t in vocabulary]  # a character stands for a byte
+        self.stops = {stop: vocabulary[stop] for stop in ".,;:!?" if stop in vocabulary}
         self.whole = PieceTable(lambda new: in_a_row([self._ids(p) for p in new]))
-        self.spaced = PieceTable(self._after_space)
+        self.spaced = PieceTable(self.after_space)
         self.most_pieces = most_pieces
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    def _after_space(self, words: list[str], at_once: int = 5_000) -> tuple[np.ndarray, np.ndarray]:
+    def after_space(self, words: list[str], at_once: int = 200) -> tuple[np.ndarray, np.ndarray]:
         """The ids of words that each follow a space.
 
-        A word of Latin letters is never split before pairs are merged, so it goes to
-        the library's model directly. The others go through the whole tokenizer, many
-        in one text; the bytes that each token covers tell where a word ends.
+        Latin letters are never split before pairs are merged, nor joined with a stop or
+        comma after them, so such words go to the library's model directly. The others go
+        through the whole tokenizer, many in one text; the bytes that each token covers
+        tell where a word ends.
         """
-        merge, space = self.tokenizer.model.tokenize, chr(WRITTEN[32])
-        out = [None if not w.isalpha() or not w.isascii() and max(w) >= "\u0250" else
-               [t.id for t in merge(space + (w if w.isascii() else w.encode().decode("latin-1").translate(WRITTEN)))]
-               for w in words]
-        rest = [i for i, ids in enumerate(out) if ids is None]
+        merge, space, stops = self.tokenizer.model.tokenize, chr(WRITTEN[32]), self.stops
+        out: list[list[int]] = []
+        rest = []
+        for word in words:
+            stop = stops.get(word[-1:])
+            letters = word if stop is None else word[:-1]
+            if letters.isascii() and letters.isalpha():
+                ids = [t.id for t in merge(space + letters)]
+            elif letters.isalpha() and max(letters) < "\u0250":
+                ids = [t.id for t in merge(space + letters.encode().decode("latin-1").translate(WRITTEN))]
+            else:
+                rest.append(len(out))
+                ids = stop = None
+            if stop is not None:
+                ids.append(stop)
+            out.append(ids)
         for i in range(0, len(rest), at_once):
             part = [f" {words[j]}" for j in rest[i:i + at_once]]
             ids = self._ids("".join(part))
             ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum([len(p.encode()) for p in part])) + 1
-            for j, found in zip(rest[i:i + at_once], np.split(ids, ends[:-1])):
-                out[j] = found
+            ids, start = ids.tolist(), 0
+            for j, end in zip(rest[i:i + at_once], ends.tolist()):
+                out[j], start = ids[start:end], end
         return in_a_row(out)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -124,13 +142,17 @@ class TextEncoder:
                 table.forget()
         rows = []
         for text in texts:
+            if self.special and self.special.search(text):
+                rows.append((self._ids(text), None))
+                continue
             first, *words = text.split(" ")
-            if not first or text[-1].isspace() or any(pair in text for pair in SPACE_PAIRS):
+            if not first or text[-1].isspace() or any(
+                    pair in text for pair in (ASCII_PAIRS if text.isascii() else SPACE_PAIRS)):
                 # A space after white space belongs to what stands before it.
-                rows.append((self.whole.numbers(BEFORE_SPACE.split(text) if text else []), None))
+                rows.append((None, self.whole.numbers(BEFORE_SPACE.split(text) if text else [])))
             else:
                 rows.append((self.whole.numbers([first]), self.spaced.numbers(words)))
         self.whole.settle()
         self.spaced.settle()
-        return [self.whole.joined(a) if b is None else np.concatenate([self.whole.joined(a), self.spaced.joined(b)])
-                for a, b in rows]
+        return [a if b is None else self.whole.joined(b) if a is None else
+                np.concatenate([self.whole.joined(a), self.spaced.joined(b)]) for a, b in rows]

@@ -24,9 +24,10 @@ def description(tokenizers):
         return file.read()
 
 
-def test_text_encoder_equals_the_library(description):
-    library, encoder = Tokenizer.from_str(description), TextEncoder(description)
-    library.encode_special_tokens = True
+@pytest.mark.parametrize("special", [True, False])
+def test_text_encoder_equals_the_library(description, special):
+    library, encoder = Tokenizer.from_str(description), TextEncoder(description, special)
+    library.encode_special_tokens = not special
 
     @settings(max_examples=300, deadline=None)
     @given(MIXED)
@@ -34,7 +35,8 @@ def test_text_encoder_equals_the_library(description):
         assert encoder.encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
 
     check()
-    texts = [prose(i, 80) + ", word's <|endoftext|>" for i in range(20)]
+    texts = [prose(i, 80) + ", word's don't, can't! <|endoftext|> end. é, ªb; ü? x.. 5, 5." for i in range(20)]
+    texts += [t.replace("<|", "") for t in texts]
     assert [e.tolist() for e in encoder.encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
