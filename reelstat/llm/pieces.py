@@ -197,11 +197,15 @@ class PieceDecoder:
         self.content_sizes = np.array([len(c) for c in contents])
         self.content_starts = np.cumsum(self.content_sizes) - self.content_sizes
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of ids; bytes that are no valid text become replacement characters."""
+    def contained(self, ids: np.ndarray) -> bytes:
+        """The bytes that ids stand for, with the space that encoding puts first."""
         sizes = self.content_sizes[ids]
         shift = np.repeat(self.content_starts[ids] - (np.cumsum(sizes) - sizes), sizes)
-        return self.contents[shift + np.arange(len(shift))].tobytes().decode("utf-8", "replace").removeprefix(" ")
+        return self.contents[shift + np.arange(len(shift))].tobytes()
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of ids; bytes that are no valid text become replacement characters."""
+        return self.contained(ids).decode("utf-8", "replace").removeprefix(" ")
 
 
 def _encoder(vocabulary: Vocabulary) -> PieceEncoder:
