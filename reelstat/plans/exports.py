@@ -8,10 +8,11 @@ classification, so the loader, the error list and the audit always agree.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstat.functions import parsing as P
+from reelstat.operators.ranking import global_row_number
 from reelstat.plans.activity import utc_day
 from reelstat.sources import tables
 
@@ -97,8 +98,6 @@ def merge_rating_exports(store: DataFrame, lines: DataFrame) -> DataFrame:
     share a single shuffle by (user, movie): the best export and the best store
     rating per (user, movie, ts), then per pair the rating at the largest ts.
     """
-    from reelstat.operators.ranking import global_row_number
-
     valid = load_rating_lines(lines)
     files = global_row_number(valid.select("file").distinct(), [F.col("file")], "file_rank")
     exports = (valid.join(files, "file")
@@ -131,6 +130,32 @@ def merge_rating_exports(store: DataFrame, lines: DataFrame) -> DataFrame:
          .otherwise(F.lit("store")).alias("source"))
 
 
+def export_load_check(lines: DataFrame, store: DataFrame) -> DataFrame:
+    """Per export file, how many of its valid lines the ratings store holds.
+
+    A line is *loaded* if the store has its very row (null and NaN equal themselves), else
+    *superseded* if the store has a later rating of the same user and movie, a null ts being
+    the earliest, else *missing*. Lines and stored rows meet in one shuffle by user and movie,
+    each distinct row once, so repeats on either side cost nothing. Every file has a row.
+    """
+    row = ["user_id", "movie_id", "rating", "ts"]
+    parsed = classify_lines(lines)
+    valid = parsed.where("kind = 'valid'").groupBy("file", *row).agg(F.count("*").alias("n"))
+    stored = store.select(F.lit(None).cast("string").alias("file"), *row, F.lit(0).cast("long").alias("n"))
+    in_store = F.col("file").isNull()
+    per_row = (valid.unionByName(stored).repartition("user_id", "movie_id")
+               .groupBy(*row, "file").agg(F.sum("n").alias("n"))
+               .withColumn("held", F.max(in_store).over(Window.partitionBy(*row)))
+               .withColumn("newest", F.max(F.when(in_store, F.col("ts"))).over(Window.partitionBy("user_id", "movie_id"))))
+    later = F.coalesce(F.col("newest") > F.col("ts"), F.col("ts").isNull() & F.col("newest").isNotNull())
+    state = F.when(F.col("held"), "n_loaded").when(later, "n_superseded").otherwise("n_missing")
+    states = per_row.where(~in_store).select("file", "n", state.alias("state"))
+    files = parsed.select("file", F.lit(0).cast("long").alias("n"), F.lit("").alias("state"))
+    return states.unionByName(files).groupBy("file").agg(
+        F.sum("n").alias("n_valid"),
+        *[F.sum(F.when(F.col("state") == name, F.col("n")).otherwise(0)).alias(name) for name in ("n_loaded", "n_superseded", "n_missing")])
+
+
 # -- table jobs ---------------------------------------------------------------
 
 def _lines(fn):
@@ -151,6 +176,10 @@ def merge_rating_exports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_rating_exports(tables.ratings(spark, tables_dir), tables.rating_lines(spark, tables_dir))
 
 
+def export_load_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return export_load_check(tables.rating_lines(spark, tables_dir), tables.ratings(spark, tables_dir))
+
+
 # -- reference SQL (DuckDB) -----------------------------------------------------
 
 PARSED_CTE = r"""d AS (SELECT DISTINCT file, line_no, value FROM rating_lines),
@@ -207,3 +236,16 @@ FROM cand QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts
   file DESC NULLS LAST, line_no DESC NULLS LAST,
   CASE WHEN rating IS NULL OR isnan(rating) THEN 0 ELSE 1 END DESC,
   CASE WHEN rating IS NULL OR isnan(rating) THEN 0 ELSE rating END DESC) = 1"""
+
+EXPORT_LOAD_CHECK_SQL = f"""WITH {PARSED_CTE}, newest AS (
+  SELECT user_id, movie_id, max(ts) AS ts FROM ratings GROUP BY user_id, movie_id
+), stored AS (SELECT DISTINCT user_id, movie_id, rating, ts FROM ratings), states AS (
+  SELECT c.file, CASE WHEN c.kind <> 'valid' THEN NULL WHEN s.user_id IS NOT NULL THEN 'loaded'
+    WHEN n.ts > c.ts OR c.ts IS NULL AND n.ts IS NOT NULL THEN 'superseded' ELSE 'missing' END AS state
+  FROM c LEFT JOIN newest n ON n.user_id = c.user_id AND n.movie_id = c.movie_id
+  LEFT JOIN stored s ON s.user_id = c.user_id AND s.movie_id = c.movie_id
+    AND s.rating IS NOT DISTINCT FROM c.rating AND s.ts IS NOT DISTINCT FROM c.ts
+)
+SELECT file, count(state) AS n_valid, count(*) FILTER (WHERE state = 'loaded') AS n_loaded,
+  count(*) FILTER (WHERE state = 'superseded') AS n_superseded, count(*) FILTER (WHERE state = 'missing') AS n_missing
+FROM states GROUP BY file"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from reelstat.functions.formatting import double_text
 from reelstat.plans.activity import utc_day
 from reelstat.plans.catalogue import movie_catalogue, titles
-from reelstat.plans.exports import classify_lines
+from reelstat.plans.exports import PARSED_CTE, classify_lines, merge_rating_exports, rating_line_errors
 from reelstat.plans.favourites import likes_from_favourites, titles_by_likes, top_movie_per_user
 from reelstat.plans.ratings import avg_rating_per_user
-from reelstat.sources import pairs, tables
+from reelstat.session import checkpoint_dir, scratch_path
+from reelstat.sources import months, pairs, tables, versioned
 
 NULL_MONTH = "__null__"
 
@@ -35,21 +37,36 @@ def with_month(ratings: DataFrame) -> DataFrame:
 
 
 def write_ratings_by_month(ratings: DataFrame, output: str) -> None:
-    """Write one folder per month; rewriting replaces only the months present.
+    """Write one folder per month; rewriting replaces only the months present, each in one step."""
+    months.write_months(with_month(ratings), output)
 
-    Dynamic partition overwrite stages each month's files and moves the month
-    folders into place at job commit, so a reader sees a month either as it
-    was or as rewritten, never half written. Rows are clustered by month
-    before the write so each task writes few month folders; large months are
-    split over several tasks.
+
+def read_ratings_by_month(spark: SparkSession, path: str) -> DataFrame:
+    return months.read_months(spark, path)
+
+
+def add_to_months(lines: DataFrame, dataset: str, quarantine: str) -> DataFrame:
+    """Add the valid ratings of export lines to their months, and return the whole dataset.
+
+    Only months with new lines are rewritten, from what they hold and the new rows.
+    Malformed lines go to the quarantine table. Nothing is merged, so adding the same lines
+    again repeats them.
     """
-    (with_month(ratings).hint("rebalance", F.col("month")).write
-        .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month").parquet(output))
+    spark = lines.sparkSession
+    checkpoint_dir(spark)
+    classified = classify_lines(lines).where(F.col("kind").isin("valid", "rejected")).checkpoint()
+    set_aside(classified.where("kind = 'rejected'"), quarantine)
+    new = with_month(classified.where("kind = 'valid'"))
+    touched = {r.month for r in new.select("month").distinct().collect()}
+    months.write_months(months.read_months(spark, dataset, touched).unionByName(new), dataset)
+    return months.read_months(spark, dataset)
 
 
-def read_ratings_by_month(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema("user_id long, movie_id long, rating double, ts long, month string").parquet(path)
+def set_aside(rejected: DataFrame, quarantine: str) -> None:
+    """Put malformed lines (file, line_no, value, reason) into the quarantine table, each once."""
+    known = versioned.read_latest(rejected.sparkSession, quarantine)
+    errors = rejected.select("file", "line_no", "value", "reason")
+    versioned.write_next(errors if known is None else known.unionByName(errors).distinct(), quarantine)
 
 
 def write_likes_report(ratings: DataFrame, movies: DataFrame, root: str, separator: str = " ") -> str:
@@ -99,8 +116,6 @@ def upsert_catalogue(spark: SparkSession, movies: DataFrame, catalogue_path: str
     ``catalogue_path``; a run reads the newest complete version, merges, and
     writes the next one, so a failed run leaves the previous version intact.
     """
-    from reelstat.sources import versioned
-
     current = versioned.read_latest(spark, catalogue_path)
     incoming = movie_catalogue(movies)
     if current is not None:
@@ -120,12 +135,8 @@ def merge_into_store(spark: SparkSession, store_path: str, lines: DataFrame,
     written as the store's next version. Re-running with the same lines changes
     neither table, and a failed run leaves the store unchanged.
     """
-    from reelstat.plans.exports import merge_rating_exports, rating_line_errors
-    from reelstat.sources import versioned
-
     if quarantine_path:
-        known, errors = versioned.read_latest(spark, quarantine_path), rating_line_errors(lines)
-        versioned.write_next(errors if known is None else known.unionByName(errors).distinct(), quarantine_path)
+        set_aside(rating_line_errors(lines), quarantine_path)
     current = versioned.read_latest(spark, store_path)
     if current is None:
         current = initial_store
@@ -140,7 +151,17 @@ def user_averages_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ratings_by_month_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return with_month(tables.ratings(spark, tables_dir))
+    """Write the ratings by month into a fresh folder and read them back."""
+    dataset = scratch_path(spark, f"ratings-by-month-{uuid.uuid4().hex}")
+    write_ratings_by_month(tables.ratings(spark, tables_dir), dataset)
+    return read_ratings_by_month(spark, dataset)
+
+
+def refresh_month_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the ratings by month, add the export lines to their months, and read all of it back."""
+    root = scratch_path(spark, f"month-refresh-{uuid.uuid4().hex}")
+    write_ratings_by_month(tables.ratings(spark, tables_dir), f"{root}/months")
+    return add_to_months(tables.rating_lines(spark, tables_dir), f"{root}/months", f"{root}/quarantine")
 
 
 # -- reference SQL (DuckDB) -----------------------------------------------------
@@ -152,3 +173,13 @@ FROM ratings GROUP BY user_id"""
 RATINGS_BY_MONTH_EXPORT_SQL = """SELECT user_id, movie_id, rating, ts,
   coalesce(strftime(DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER), '%Y-%m'), '__null__') AS month
 FROM ratings"""
+
+MONTH_OF_TS = """CASE WHEN ts >= -62135596800 AND ts < 253402300800
+  THEN strftime(DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER), '%Y-%m') ELSE '__null__' END"""
+
+REFRESH_MONTH_EXPORT_SQL = f"""WITH {PARSED_CTE}, everything AS (
+  SELECT user_id, movie_id, rating, ts FROM ratings
+  UNION ALL
+  SELECT user_id, movie_id, rating, ts FROM c WHERE kind = 'valid'
+)
+SELECT *, {MONTH_OF_TS} AS month FROM everything"""
