@@ -64,8 +64,7 @@ def user_sessions(ratings: DataFrame) -> DataFrame:
        it comes at most the gap after the session's last row, so a gap of
        exactly 1800 seconds continues the session.
     2. Only sessions within a gap of a day boundary can continue across it;
-       those few are stitched with a session window whose gap is each partial
-       session's own length plus 1800 seconds.
+       those few, at most two a day, are stitched in order of time.
     3. Sessions are numbered per (user, day) -- at most 48 sessions start on
        one day -- plus a running sum of session counts over the user's days.
     """
@@ -73,17 +72,19 @@ def user_sessions(ratings: DataFrame) -> DataFrame:
     day = F.floor(F.col("ts") / SECONDS_PER_DAY)
     # Clustering by (user, day) once serves both the de-duplication and the
     # session aggregate, whose keys both contain (user, day).
-    rows = (ratings.where(day_number(F.col("ts")).isNotNull()).select("user_id", "movie_id", "rating", "ts")
+    # Windows are cut on the seconds of a day, so times of any size have sessions.
+    rows = (ratings.where(F.col("ts").isNotNull()).select("user_id", "movie_id", "rating", "ts")
             .withColumn("day", day).repartition("user_id", "day").distinct())
-    partial = (rows.groupBy("user_id", "day", F.session_window(F.timestamp_seconds("ts"), f"{gap} seconds"))
+    partial = (rows.groupBy("user_id", "day", F.session_window(F.timestamp_seconds(F.col("ts") - day * SECONDS_PER_DAY), f"{gap} seconds"))
                .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("n_ratings"))
                .select("user_id", "day", "start_ts", "end_ts", "n_ratings"))
     day_start = F.col("day") * SECONDS_PER_DAY
     edge = (F.col("start_ts") <= day_start + gap) | (F.col("end_ts") >= day_start + SECONDS_PER_DAY - gap)
     interior = partial.where(~edge).select("user_id", "start_ts", "end_ts", "n_ratings")
-    span = F.concat((F.col("end_ts") - F.col("start_ts") + gap).cast("string"), F.lit(" seconds"))
-    stitched = (partial.where(edge)
-                .groupBy("user_id", F.session_window(F.timestamp_seconds("start_ts"), span))
+    in_time = Window.partitionBy("user_id").orderBy("start_ts")
+    begins = F.coalesce(F.col("start_ts") - F.lag("end_ts").over(in_time) > gap, F.lit(True))
+    stitched = (partial.where(edge).withColumn("begins", begins)
+                .withColumn("session", F.sum(F.col("begins").cast("long")).over(in_time)).groupBy("user_id", "session")
                 .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"),
                      F.sum("n_ratings").alias("n_ratings"))
                 .select("user_id", "start_ts", "end_ts", "n_ratings"))
@@ -102,7 +103,7 @@ def user_sessions(ratings: DataFrame) -> DataFrame:
 
 def user_cohort_retention(ratings: DataFrame) -> DataFrame:
     month_no = F.year(utc_day(F.col("ts"))) * 12 + F.month(utc_day(F.col("ts"))) - 1
-    active = (ratings.where(F.col("ts").isNotNull())
+    active = (ratings.where(utc_day(F.col("ts")).isNotNull())
               .select("user_id", month_no.alias("m")).distinct())
     cohorts = active.groupBy("user_id").agg(F.min("m").alias("c"))
     sizes = cohorts.groupBy("c").agg(F.count(F.lit(1)).alias("cohort_size"))

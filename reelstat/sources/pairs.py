@@ -29,12 +29,16 @@ def write_pairs(df: DataFrame, key: str, value: str, path: str, sort: str | None
     write_lines(pair_lines(df, key, value, sort), path)
 
 
-def read_pairs(spark: SparkSession, path: str, key: str, key_type: str, value: str, value_type: str) -> DataFrame:
-    """Read a pair result back with declared types; ``null`` reads as null."""
+def read_pairs(spark: SparkSession, path: str, key: str, key_type: str, value: str, value_type: str,
+               null_text: str | None = "null") -> DataFrame:
+    """Read a pair result back with declared types; ``null_text`` reads as null.
+
+    A report whose values are never null may hold that text as a value: pass None to keep it.
+    """
     parts = F.split(F.col("value"), "\t", 2)
 
     def typed(c, t):
-        return F.when(c == "null", F.lit(None)).otherwise(c).cast(t)
+        return (c if null_text is None else F.when(c == null_text, F.lit(None)).otherwise(c)).cast(t)
 
     return spark.read.text(path).select(typed(parts[0], key_type).alias(key),
                                         typed(parts[1], value_type).alias(value))

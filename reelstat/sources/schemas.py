@@ -52,4 +52,5 @@ TABLES = {
     "movies": MOVIES,
     "rating_lines": RATING_LINES,
     "text_files": TEXT_FILES,
+    "panel_ratings": RATINGS,
 }

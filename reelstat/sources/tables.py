@@ -37,3 +37,7 @@ def rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "text_files")
+
+
+def panel_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load(spark, tables_dir, "panel_ratings")

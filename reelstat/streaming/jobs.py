@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstat.functions.words import words
+from reelstat.plans.activity import day_number
 from reelstat.plans.exports import LOADED_COLUMNS, classify_lines
 from reelstat.streaming import publish
 from reelstat.streaming.files import export_line_stream, text_file_stream
@@ -178,7 +179,7 @@ def run_hourly_counts(spark: SparkSession, landing: str, output: str, checkpoint
     ``read_hourly_counts`` tells closed hours and late ratings.
     """
     lines = export_line_stream(spark, landing, files_per_batch)
-    events = (_valid(lines).where(F.col("ts").isNotNull())
+    events = (_valid(lines).where(day_number(F.col("ts")).isNotNull())  # other times have no hour
               .select("movie_id", F.timestamp_seconds("ts").alias("event_time")))
     passed = F.max("event_time") - F.lit(lateness).cast("interval")
 
