@@ -46,6 +46,13 @@ def with_columns(df: DataFrame, added: str, compute: Callable[[Iterator[pa.Recor
     return df.mapInArrow(run, schema)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores after it as make it none of ``df``'s columns."""
+    while name.lower() in {c.lower() for c in df.columns}:
+        name += "_"
+    return name
+
+
 def texts(batch: pa.RecordBatch, name: str = "text") -> list[str]:
     """The values of a text column, null as the empty text."""
     return [t or "" for t in batch.column(batch.schema.get_field_index(name)).to_pylist()]

@@ -78,8 +78,9 @@ def _placed(turns: DataFrame, description: str) -> DataFrame:
     order = ["conv_id", "turn", "role", "text"]
     known = turns.where("conv_id is not null").select(
         F.col("conv_id").cast("long"), F.col("turn").cast("long"), *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
-    ranged = written(with_columns(known, "tokens long", count).repartitionByRange(*order).sortWithinPartitions(*order)
-                     .select("*", F.spark_partition_id().alias("range"), F.monotonically_increasing_id().alias("at")), "turns")
+    ordered = known.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = written(with_columns(ordered, "tokens long", count).select(
+        "*", F.spark_partition_id().alias("range"), F.monotonically_increasing_id().alias("at")), "turns")
     sums = ranged.groupBy("conv_id", "range").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("turns"))
     earlier = Window.partitionBy("conv_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.select("conv_id", "range", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("tokens", "turns")])

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm.arrow import texts, with_columns
+from reelstat.llm.arrow import free_name, texts, with_columns
 from reelstat.llm.folds import held_out
 
 # Letters of other alphabets, digits and signs that stand for a Latin letter.
@@ -203,9 +203,7 @@ def score(df: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def without_toxic(df: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The rows of ``df`` that are not toxic, with their columns unchanged."""
-    name = "rate"
-    while name in {c.lower() for c in df.columns}:
-        name += "_"
+    name = free_name(df, "rate")
     return _rates(df, lexicon, name).where(F.col(name) < lexicon.cut).drop(name)
 
 
