@@ -1,7 +1,8 @@
 """Prepare a document corpus for training: filter, deduplicate, decontaminate, encode.
 
 Each stage takes (spark, docs, tables_dir) and works on every document that the
-stage before it kept. ``run`` writes each stage's result as Parquet to the shared
+stage before it kept. Null texts count as empty; they and empty texts pass every
+stage. An empty table stays empty. ``run`` writes each stage's result as Parquet to the shared
 checkpoint folder and reads it back for the next.
 """
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.llm import contamination, near_duplicates, pieces, repeats, toxicity
+from reelstat.llm.arrow import free_name
 from reelstat.llm.storage import written
 
 
@@ -21,29 +23,45 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one with the smallest id."""
-    groups = near_duplicates.near_duplicates(docs.select("doc_id", "text"))
-    copies = written(groups.where("component_id < doc_id").select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates: the one with the smallest id, a null id last.
+
+    Rows are told apart by a number of their own, so rows with one id, or with none, are judged
+    each by its text. Of repeated rows one stays. Documents without words all stay.
+    """
+    row = free_name(docs, "row")
+    keyed = written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates.near_duplicates(keyed.select(F.col(row).alias("doc_id"), "text")).select(
+        F.col("doc_id").alias(row), F.col("component_id").alias("group"))
+    members = written(keyed.select(row, F.col("doc_id").alias("own_id")).join(groups, row), "group-members")
+    first = members.groupBy("group").agg(F.min(F.struct(F.col("own_id").isNull(), "own_id", row)).alias("first"))
+    copies = written(members.join(first, "group").where(F.col(row) != F.col(f"first.{row}")).select(row), "copies")
+    return keyed.join(copies, row, "left_anti").select([F.col(f"`{c}`") for c in docs.columns])
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut word sequences out of the texts that an earlier document has; n_chars follows the text."""
-    cut = repeats.without_repeats(docs)
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars")))
-    return cut.select(docs.columns)
+    """Cut word sequences out of the texts that an earlier document has; n_chars follows the text.
+
+    All other columns stay as they are, whatever their names.
+    """
+    others = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")])
+    cut = repeats.without_repeats(docs.select("doc_id", "text", others.alias("others")))
+    length = F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("others.n_chars")) if "n_chars" in docs.columns else None
+    return cut.select([F.col(c) if c in ("doc_id", "text") else length.cast(docs.schema[c].dataType).alias(c) if c == "n_chars"
+                       else F.col(f"others.`{c}`") for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, also in edited form."""
+    """Drop documents that hold a benchmark item, also in edited form. Each row is judged by its own text."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    leaked = written(contamination.contaminated(docs.select("doc_id", "text"), benchmark).select("doc_id").distinct(), "leaked")
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    row = F.xxhash64("doc_id", "text")
+    found = contamination.contaminated(docs.select(row.alias("doc_id"), "text"), benchmark)
+    name = free_name(docs, "row")
+    leaked = written(found.select(F.col("doc_id").alias(name)).distinct(), "leaked")
+    return docs.withColumn(name, row).join(leaked, name, "left_anti").select([F.col(f"`{c}`") for c in docs.columns])
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Add the token ids of every text."""
+    """Add the token ids of every text as ``ids``, in place of a column of that name."""
     return pieces.encode(docs, pieces.Vocabulary.load(pieces.model_path()))
 
 
