@@ -14,7 +14,6 @@ from __future__ import annotations
 import os
 import re
 import sys
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -208,13 +207,6 @@ class PieceDecoder:
         return self.contained(ids).decode("utf-8", "replace").removeprefix(" ")
 
 
-def _encoder(vocabulary: Vocabulary) -> PieceEncoder:
-    """One encoder per Python worker; the worker's later tasks find its chunks known."""
-    held = vars(sys).setdefault("_piece_encoders", {})
-    key = zlib.crc32("\0".join(vocabulary.pieces).encode())
-    return held.get(key) or held.setdefault(key, PieceEncoder(vocabulary))
-
-
 def _lists(rows: list[np.ndarray]) -> pa.ListArray:
     offsets = np.cumsum([0] + [len(r) for r in rows]).astype(np.int32)
     values = np.concatenate(rows).astype(np.int32) if rows else np.zeros(0, np.int32)
@@ -229,7 +221,7 @@ def encode(df: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> DataF
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        encoder, decoder = _encoder(vocabulary), PieceDecoder(vocabulary)
+        encoder, decoder = PieceEncoder(vocabulary), PieceDecoder(vocabulary)  # freed with the task
         for batch in batches:
             contents = texts(batch)
             found = list(in_portions(encoder.encode, contents, 1_000_000))
