@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from reelstat.llm.arrow import arrow_schema, texts, with_columns
 from reelstat.llm.hashing import Sequences, WordHasher, mixed, slices
-from reelstat.llm.storage import sized_broadcast, written
+from reelstat.llm.storage import sized_broadcast, small_batches, written
 from reelstat.operators.components import connected_components
 
 SHINGLE = 5
@@ -151,7 +151,8 @@ def links(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     texts_b = held.select(F.col("digest").alias("b"), F.col("text").alias("text_b"))
     # Documents with a repeated id and text hold the same set, so one text a digest is enough.
     compared = near.join(texts_a.dropDuplicates(["a"]), "a").join(texts_b.dropDuplicates(["b"]), "b")
-    return written(compared.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long"), "links")
+    with small_batches(docs.sparkSession):
+        return written(compared.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long"), "links")
 
 
 def regions_of(keyed: DataFrame) -> DataFrame:

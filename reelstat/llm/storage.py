@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,18 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Send Python at most ``rows`` rows at a time in jobs started here, for rows that hold whole texts."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(key)
+    spark.conf.set(key, min(rows, int(usual)) if int(usual) > 0 else rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, usual)
+
+
 def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows, else as it is.
 
