@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,25 +21,31 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet to shared storage and read back.
 
     Later steps read the files instead of running the plan again, also after an
-    executor is lost.
+    executor is lost. The shuffle files behind it are then no longer needed, and Spark
+    deletes them at once.
     """
     path = fresh_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    with _setting(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
-def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
-    """Send Python at most ``rows`` rows at a time in jobs started here, for rows that hold whole texts."""
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """A session setting for the jobs started here."""
     usual = spark.conf.get(key)
-    spark.conf.set(key, min(rows, int(usual)) if int(usual) > 0 else rows)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
         spark.conf.set(key, usual)
 
 
+def small_batches(spark: SparkSession, rows: int = 1000) -> AbstractContextManager[None]:
+    """Send Python ``rows`` rows at a time in jobs started here, for rows that hold whole texts."""
+    return _setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
 def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows, else as it is.
 
