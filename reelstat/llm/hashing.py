@@ -79,7 +79,7 @@ class WordHasher:
         return hashes, starts, np.searchsorted(starts, begins)
 
 
-def slices(texts: list[bytes] | list[str], most: int = 2_000_000) -> Iterator[tuple[int, int]]:
+def slices(texts: list[bytes] | list[str], most: int = 200_000) -> Iterator[tuple[int, int]]:
     """Ranges of texts whose lengths add up to about ``most``, or one longer text."""
     start, size = 0, 0
     for i, text in enumerate(texts):
