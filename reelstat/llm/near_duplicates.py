@@ -7,9 +7,10 @@ the first quarter of both, in any fixed order of all shingles.
 * Regions: each shingle in such a quarter has a pivot, the smallest set with it.
   The sets that meet a pivot form its region, so both ends of a link always share
   a region. A set's home is the pivot with which it shares most.
-* Windows: the shingle space is cut into fixed parts. By the triangle inequality
-  the sets' sizes within the parts bound their distance from below, which rules
-  most pairs out without their texts.
+* Windows: the shingle space is cut into fixed parts. Every part whose number of
+  shingles is odd in one set and even in the other holds a shingle that only one
+  of them has. This bounds their distance from below, which rules nearly all
+  pairs without a link out while they are joined, without their texts.
 * Recursion: sets are compared with their home first. Regions that then still
   hold several components go on with further pivots until none is left.
 
@@ -22,10 +23,12 @@ apart by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstat.llm.arrow import arrow_schema, texts, with_columns
@@ -34,7 +37,7 @@ from reelstat.llm.storage import sized_broadcast, small_batches, written
 from reelstat.operators.components import connected_components
 
 SHINGLE = 5
-PARTS = 128
+PARTS = 2048
 PIVOTS = 64
 
 
@@ -73,11 +76,25 @@ def frequent_shingles(docs: DataFrame, most: int = 200_000) -> np.ndarray:
     return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
+def odd_parts(found: np.ndarray, parts: int) -> np.ndarray:
+    """A bit for each of ``parts`` parts of the shingle space: whether the set has an odd number of shingles there."""
+    return np.packbits((np.bincount((found % np.uint64(parts)).astype(np.int64), minlength=parts) & 1).astype(np.uint8))
+
+
+def differing(ours: bytes, theirs: bytes) -> int:
+    """The parts with an odd number of shingles in one set only. More parts than the other set's are joined first."""
+    a, b = sorted((np.frombuffer(x, np.uint8) for x in (ours, theirs)), key=len)
+    while len(b) > len(a):
+        b = b[:len(b) // 2] ^ b[len(b) // 2:]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def described(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """(doc_id, mark, n_shingles, digest, parts, keys) of every document.
+    """(doc_id, mark, n_shingles, digest, odd, fine, keys) of every document.
 
-    ``digest`` names the set (null if empty), ``parts`` counts its shingles in each
-    part of the space, and ``keys`` holds the first quarter of the set. Of equal
+    ``digest`` names the set (null if empty), ``odd`` has a bit for each part of the
+    space with an odd number of its shingles, ``fine`` likewise for more parts if the set
+    is large, and ``keys`` holds the first quarter of the set. Of equal
     sets in one batch only the first has keys.
     """
 
@@ -88,48 +105,58 @@ def described(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
             for found in shingle_sets(texts(batch)):
                 n = len(found)
                 if not n:
-                    rows.append((0, None, None, []))
+                    rows.append((0, None, None, None, []))
                     continue
                 digest = int(mixed(found).sum(dtype=np.uint64).view(np.int64))
-                parts = np.minimum(np.bincount((found % np.uint64(PARTS)).astype(np.int64), minlength=PARTS), 255)
+                fine = odd_parts(found, 1 << (4 * n - 1).bit_length()).tobytes() if 4 * n > PARTS else None
                 keys = np.zeros(0, np.uint64)
                 if digest not in seen:
                     seen.add(digest)
                     last = ordered[np.searchsorted(frequent, found)] == found
                     keys = np.concatenate([found[~last], found[last]])[:n - (3 * n + 3) // 4 + 1]
-                rows.append((n, digest, parts.astype(np.uint8).tobytes(), keys.view(np.int64)))
-            yield [[r[i] for r in rows] for i in range(4)]
+                rows.append((n, digest, odd_parts(found, PARTS).view(np.int64), fine, keys.view(np.int64)))
+            yield [[r[i] for r in rows] for i in range(5)]
 
     marked = docs.select("doc_id", "text", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("mark"))
-    return written(with_columns(marked, "n_shingles long, digest long, parts binary, keys array<long>", run)
+    return written(with_columns(marked, "n_shingles long, digest long, odd array<long>, fine binary, keys array<long>", run)
                    .drop("text"), "shingle-sets")
 
 
-def _within_reach(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of digests that the sizes of the sets' parts do not rule out.
+def _sized(sets: DataFrame, side: str) -> DataFrame:
+    """The sets as one side of a pair: their digest ``side``, and ``set_<side>`` to compare them by."""
+    return sets.select(F.col("digest").alias(side), F.struct("n_shingles", "odd").alias(f"set_{side}"))
+
+
+def within_reach() -> Column:
+    """Whether the sizes and odd parts of ``set_a`` and ``set_b`` leave room for a link.
 
     At a similarity of 0.75 two sets differ in at most a seventh of their summed sizes.
     """
+    a, b = F.col("set_a"), F.col("set_b")
+    size_a, size_b = a["n_shingles"], b["n_shingles"]
+    parts = reduce(add, [F.bit_count(a["odd"][i].bitwiseXOR(b["odd"][i])) for i in range(PARTS // 64)])
+    return (4 * size_a >= 3 * size_b) & (4 * size_b >= 3 * size_a) & (7 * parts <= size_a + size_b)
+
+
+def _finely_within_reach(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) of digests that the many parts of large sets do not rule out either."""
     schema = arrow_schema("a long, b long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            ours, theirs = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, PARTS).astype(np.int16)
-                            for i in (3, 4))
-            near = 7 * np.abs(ours - theirs).sum(axis=1) <= batch.column(2).to_numpy()
-            yield pa.RecordBatch.from_arrays([batch.column(i).filter(pa.array(near)) for i in (0, 1)], schema=schema)
+            sizes, ours, theirs = (batch.column(i).to_pylist() for i in (2, 3, 4))
+            near = pa.array([x is None or y is None or 7 * differing(x, y) <= n for n, x, y in zip(sizes, ours, theirs)], pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch.column(i).filter(near) for i in (0, 1)], schema=schema)
 
-    a = sets.select(F.col("digest").alias("a"), F.col("n_shingles").alias("size_a"), F.col("parts").alias("parts_a"))
-    b = sets.select(F.col("digest").alias("b"), F.col("n_shingles").alias("size_b"), F.col("parts").alias("parts_b"))
-    sized = pairs.join(a, "a").join(b, "b").where("4 * size_a >= 3 * size_b and 4 * size_b >= 3 * size_a")
-    return sized.select("a", "b", F.expr("size_a + size_b"), "parts_a", "parts_b").mapInArrow(run, "a long, b long")
+    a, b = (sets.select(F.col("digest").alias(side), F.col("n_shingles").alias(f"size_{side}"), F.col("fine").alias(f"fine_{side}"))
+            for side in "ab")
+    return (pairs.join(a, "a").join(b, "b").select("a", "b", F.expr("size_a + size_b"), "fine_a", "fine_b")
+            .mapInArrow(run, "a long, b long"))
 
 
 def links(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of digests whose sets have a Jaccard similarity of 0.75 or more."""
-    near = written(_within_reach(pairs, sets), "near-pairs")
+    near = written(_finely_within_reach(pairs, sets), "near-pairs")
     wanted = near.select(F.col("a").alias("digest")).union(near.select("b")).distinct()
     holders = written(sets.join(wanted, "digest").select("digest", "holder.*"), "text-holders")
     marked = docs.select(F.col("doc_id").alias("id"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("crc"), "text")
@@ -174,25 +201,28 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     documents = described(docs, frequent_shingles(docs))
     sets = written(documents.where("digest is not null").groupBy("digest").agg(
-        F.max("n_shingles").alias("n_shingles"), F.first("parts").alias("parts"),
+        F.max("n_shingles").alias("n_shingles"), F.first("odd").alias("odd"), F.first("fine").alias("fine"),
         F.min(F.struct("doc_id", "mark")).alias("holder")), "distinct-sets")
     regions = regions_of(documents)
     home = (regions.where("member > region").groupBy(F.col("member").alias("a"))
             .agg(F.max_by("region", F.struct("shared", "region")).alias("b")))
-    found, take = links(home, sets, docs), PIVOTS
+    near = home.join(_sized(sets, "a"), "a").join(_sized(sets, "b"), "b").where(within_reach()).select("a", "b")
+    found, take = links(near, sets, docs), PIVOTS
     while True:
         groups = written(connected_components(found, "a", "b"), "groups")
         members = regions.join(groups.withColumnRenamed("node", "member"), "member", "left").select(
             "region", "member", F.coalesce("component", "member").alias("component"))
         several = (members.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                    .where("low < high").select("region"))
-        members = written(members.join(several, "region"), "open-regions")
+        members = written(members.join(several, "region").join(_sized(sets, "a").withColumnRenamed("a", "member"), "member"),
+                          "open-regions")
         if members.isEmpty():
             break
         place = F.row_number().over(Window.partitionBy("region").orderBy("member"))
         pivots = written(members.withColumn("place", place).where(F.col("place") <= take)
-                         .select("region", F.col("member").alias("pivot"), F.col("component").alias("reached")), "pivots")
-        pairs = (members.join(pivots, "region").where("member > pivot and component != reached")
+                         .select("region", F.col("member").alias("pivot"), F.col("component").alias("reached"),
+                                 F.col("set_a").alias("set_b")), "pivots")
+        pairs = (members.join(pivots, "region").where(F.expr("member > pivot and component != reached") & within_reach())
                  .select(F.col("member").alias("a"), F.col("pivot").alias("b")).distinct())
         found = found.union(links(pairs, sets, docs))
         regions = members.select("region", "member").join(

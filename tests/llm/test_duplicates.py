@@ -60,6 +60,21 @@ def test_groups_are_those_of_all_pairs(table):
     assert {tuple(r) for r in found} == {(i, len(s), group[i]) for i, s in sets.items()}
 
 
+def test_long_texts_without_links_are_ruled_out_before_their_texts_are_read(table, monkeypatch):
+    shared, compared, write = prose(400, 3000), [], near_duplicates.written
+
+    def watched(df, name):
+        result = write(df, name)
+        compared.extend(result.collect() if name == "near-pairs" else [])
+        return result
+
+    monkeypatch.setattr(near_duplicates, "written", watched)
+    rows = [(i, f"{shared} {prose(401 + i, 1500)}") for i in range(6)] + [(9, f"{shared} {prose(401, 1400)}")]
+    found = near_duplicates.near_duplicates(table("doc_id long, text string", rows)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i for i in range(6)} | {9: 0}
+    assert len(compared) == 1
+
+
 def test_contamination_finds_copies_and_edited_copies_only(table):
     items = [(i, prose(i + 200, 30)) for i in range(5)] + [(8, "too short"), (9, None)]
     docs = [(0, prose(1, 300)), (1, f"{prose(2, 100)} {items[0][1].upper()}! {prose(3, 100)}"),
