@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstat.operators.argmax import best_per_key, usable
+from reelstat.operators.dealing import dealt
 from reelstat.plans.catalogue import catalogue_genres, newest_rows, release_year
 from reelstat.plans.activity import utc_day
 from reelstat.sources import tables
@@ -39,14 +40,14 @@ def monthly_genre_avg(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def _user_movie(ratings: DataFrame) -> DataFrame:
     r = F.when(usable(F.col("rating")), F.col("rating"))
-    return ratings.groupBy("user_id", "movie_id").agg(
+    return dealt(ratings, ["user_id", "movie_id"], ratings).groupBy("user_id", "movie_id").agg(
         F.count(F.lit(1)).alias("c"), F.count(r).alias("k"), F.sum(r).alias("s"))
 
 
 def user_genre_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """``user_id, genre, n_ratings, k, s``: rows, usable rows and their sum per user and genre."""
-    return (_user_movie(ratings).join(catalogue_genres(movies), "movie_id")
-            .groupBy("user_id", "genre")
+    listed = _user_movie(ratings).join(catalogue_genres(movies), "movie_id")
+    return (dealt(listed, ["user_id", "genre"], ratings).groupBy("user_id", "genre")
             .agg(F.sum("c").alias("n_ratings"), F.sum("k").alias("k"), F.sum("s").alias("s")))
 
 
