@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstat.functions import parsing as P
+from reelstat.operators.dealing import dealt
 from reelstat.operators.ranking import global_row_number
 from reelstat.plans.activity import utc_day
 from reelstat.sources import tables
@@ -107,7 +108,7 @@ def merge_rating_exports(store: DataFrame, lines: DataFrame) -> DataFrame:
     stored = store.select("user_id", "movie_id", "ts", "rating", F.lit(None).cast("long").alias("key"),
                           F.lit(False).alias("is_export"))
     r = F.col("rating")
-    per_ts = (exports.unionByName(stored).repartition("user_id", "movie_id")
+    per_ts = (dealt(exports.unionByName(stored), ["user_id", "movie_id"], lines, store)
               .groupBy("user_id", "movie_id", "ts")
               .agg(F.max("key").alias("key"), F.max_by("rating", "key").alias("export_rating"),
                    F.max(F.when(~F.col("is_export") & r.isNotNull() & ~F.isnan(r), r)).alias("store_num"),
