@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstat.operators.argmax import usable
+from reelstat.operators.dealing import dealt
 from reelstat.operators.lookup import with_columns_of
 from reelstat.operators.quantiles import exact_median
 from reelstat.operators.ranking import global_row_number
@@ -140,7 +141,7 @@ def ratings_quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         F.col("ts").isNull().cast("int").alias("null_ts"),
         F.coalesce((F.col("ts") < SPAN_START_TS) | (F.col("ts") >= SPAN_END_TS), F.lit(False))
          .cast("int").alias("ts_outside_span"))
-    per_row = flags.repartition("user_id", "movie_id").groupBy(*RATING_KEY).agg(
+    per_row = dealt(flags, ["user_id", "movie_id"], ratings).groupBy(*RATING_KEY).agg(
         *[F.sum(c).alias(c) for c in ["rows", "null_rating", "nan_rating", "off_scale_rating",
                                       "null_ts", "ts_outside_span"]])
     per_pair = per_row.groupBy("user_id", "movie_id").agg(
