@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstat.operators.argmax import usable
+from reelstat.operators.dealing import dealt
 from reelstat.sources import tables
 
 SECONDS_PER_DAY = 86400
@@ -73,8 +74,8 @@ def user_sessions(ratings: DataFrame) -> DataFrame:
     # Clustering by (user, day) once serves both the de-duplication and the
     # session aggregate, whose keys both contain (user, day).
     # Windows are cut on the seconds of a day, so times of any size have sessions.
-    rows = (ratings.where(F.col("ts").isNotNull()).select("user_id", "movie_id", "rating", "ts")
-            .withColumn("day", day).repartition("user_id", "day").distinct())
+    dated = ratings.where(F.col("ts").isNotNull()).select("user_id", "movie_id", "rating", "ts").withColumn("day", day)
+    rows = dealt(dated, ["user_id", "day"], ratings).distinct()
     partial = (rows.groupBy("user_id", "day", F.session_window(F.timestamp_seconds(F.col("ts") - day * SECONDS_PER_DAY), f"{gap} seconds"))
                .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("n_ratings"))
                .select("user_id", "day", "start_ts", "end_ts", "n_ratings"))
@@ -91,7 +92,7 @@ def user_sessions(ratings: DataFrame) -> DataFrame:
     sessions = interior.unionByName(stitched).withColumn("day", F.floor(F.col("start_ts") / SECONDS_PER_DAY))
     # Sessions are more than the gap apart, so at most 86400 / 1801 + 1 = 48
     # start on one day: each (user, day) list is small and bounded.
-    per_day = (sessions.groupBy("user_id", "day")
+    per_day = (dealt(sessions, ["user_id"], ratings).groupBy("user_id", "day")
                .agg(F.array_sort(F.collect_list(F.struct("start_ts", "end_ts", "n_ratings"))).alias("s")))
     running = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     numbered = per_day.withColumn("before", F.sum(F.size("s")).over(running) - F.size("s"))
