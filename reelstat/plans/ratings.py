@@ -103,7 +103,7 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
     by user; only exact repeats would have collapsed before the shuffle.
     """
     r = F.col("rating")
-    per_ts = (ratings.repartition("user_id", "movie_id")
+    per_ts = (dealt(ratings, ["user_id", "movie_id"], ratings)
               .groupBy("user_id", "movie_id", "ts")
               .agg(F.max(F.when(usable(r), r)).alias("num"), F.max(F.isnan(r)).alias("any_nan")))
     best = F.coalesce(F.col("num"), F.when(F.col("any_nan"), F.lit(float("nan"))))
