@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from reelstat.functions.words import words
 from reelstat.operators.argmax import usable
+from reelstat.operators.dealing import dealt
 from reelstat.sources import tables
 
 HLL_LG_K = 16            # 2^16 registers once a group leaves its exact list: ~0.4% error
@@ -74,6 +75,7 @@ def sample_ratings_per_movie(ratings: DataFrame, fraction: float = 0.01, seed: i
     order = F.xxhash64("user_id", "movie_id", "rating", "ts", F.lit(seed))
     rows = (ratings.select("user_id", "movie_id", "rating", "ts", order.alias("order"))
             .withColumn("bucket", F.pmod("order", F.lit(buckets))))
+    rows = dealt(rows, ["movie_id", "bucket"], ratings)
     counts = rows.groupBy("movie_id", "bucket").agg(F.count(F.lit(1)).alias("n"))
     movie = Window.partitionBy("movie_id")
     earlier = F.sum("n").over(movie.orderBy("bucket")) - F.col("n")
