@@ -144,7 +144,7 @@ def export_load_check(lines: DataFrame, store: DataFrame) -> DataFrame:
     valid = parsed.where("kind = 'valid'").groupBy("file", *row).agg(F.count("*").alias("n"))
     stored = store.select(F.lit(None).cast("string").alias("file"), *row, F.lit(0).cast("long").alias("n"))
     in_store = F.col("file").isNull()
-    per_row = (valid.unionByName(stored).repartition("user_id", "movie_id")
+    per_row = (dealt(valid.unionByName(stored), ["user_id", "movie_id"], lines, store)
                .groupBy(*row, "file").agg(F.sum("n").alias("n"))
                .withColumn("held", F.max(in_store).over(Window.partitionBy(*row)))
                .withColumn("newest", F.max(F.when(in_store, F.col("ts"))).over(Window.partitionBy("user_id", "movie_id"))))
