@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelstat.llm import contamination, near_duplicates, pieces, repeats, toxicity
 from reelstat.llm.arrow import free_name
-from reelstat.llm.storage import written
+from reelstat.llm.storage import sized_broadcast, written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -25,17 +25,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: the one with the smallest id, a null id last.
 
-    Rows are told apart by a number of their own, so rows with one id, or with none, are judged
-    each by its text. Of repeated rows one stays. Documents without words all stay.
+    Rows are told apart by a hash of their id and text, so rows with one id, or with none, are
+    judged each by its text. Of repeated rows one stays. Documents without words all stay. Texts
+    are neither copied nor shuffled, but for those of repeated rows.
     """
-    row = free_name(docs, "row")
-    keyed = written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_duplicates.near_duplicates(keyed.select(F.col(row).alias("doc_id"), "text")).select(
-        F.col("doc_id").alias(row), F.col("component_id").alias("group"))
-    members = written(keyed.select(row, F.col("doc_id").alias("own_id")).join(groups, row), "group-members")
-    first = members.groupBy("group").agg(F.min(F.struct(F.col("own_id").isNull(), "own_id", row)).alias("first"))
-    copies = written(members.join(first, "group").where(F.col(row) != F.col(f"first.{row}")).select(row), "copies")
-    return keyed.join(copies, row, "left_anti").select([F.col(f"`{c}`") for c in docs.columns])
+    name = free_name(docs, "row")
+    row = F.xxhash64("doc_id", "text")
+    groups = near_duplicates.near_duplicates(docs.select(row.alias("doc_id"), "text")).where("n_shingles > 0").groupBy(
+        F.col("doc_id").alias(name)).agg(F.count("*").alias("times"), F.min("component_id").alias("group"))
+    own = docs.select(row.alias(name), F.col("doc_id").alias("own_id")).distinct()
+    members = written(own.join(groups, name), "group-members")
+    first = members.groupBy("group").agg(F.min(F.struct(F.col("own_id").isNull(), "own_id", name)).alias("first"))
+    judged = members.join(first, "group").select(name, "times", (F.col(name) == F.col(f"first.{name}")).alias("stays"))
+    listed = written(judged.where("times > 1 or not stays"), "copies")
+    repeated = listed.where("stays").select(name)
+    keyed = docs.withColumn(name, row)
+    kept = keyed.join(sized_broadcast(listed.select(name)), name, "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(keyed.join(sized_broadcast(repeated), name, "left_semi").dropDuplicates([name]))
+    return kept.select([F.col(f"`{c}`") for c in docs.columns])
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
+ROWS = 1000
+
 
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow schema of a Spark DDL string."""
@@ -20,7 +22,8 @@ def with_columns(df: DataFrame, added: str, compute: Callable[[Iterator[pa.Recor
 
     ``compute`` gets an iterator over batches and yields, for each batch in
     order, one list or array of values per added column. A column of ``df``
-    whose name (in any case) equals an added one is replaced.
+    whose name (in any case) equals an added one is replaced. Batches have at most
+    ``ROWS`` rows, so few texts are Python strings at a time.
     """
     new = _parse_datatype_string(added)
     taken = {f.name.lower() for f in new}
@@ -34,8 +37,9 @@ def with_columns(df: DataFrame, added: str, compute: Callable[[Iterator[pa.Recor
 
         def source():
             for batch in batches:
-                held.append(batch)
-                yield batch
+                for start in range(0, max(1, batch.num_rows), ROWS):
+                    held.append(batch.slice(start, ROWS))
+                    yield held[-1]
 
         for values in compute(source()):
             batch = held.pop(0)

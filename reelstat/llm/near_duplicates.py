@@ -39,6 +39,8 @@ from reelstat.operators.components import connected_components
 SHINGLE = 5
 PARTS = 2048
 PIVOTS = 64
+KEY_SLICES = 4
+FEW_SETS = 50_000
 
 
 def shingle_sets(contents: list[str]) -> Iterator[np.ndarray]:
@@ -71,8 +73,9 @@ def frequent_shingles(docs: DataFrame, most: int = 200_000) -> np.ndarray:
                 often = counts >= 3
                 yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])], schema=schema)
 
-    rows = (docs.select("text").mapInArrow(run, kinds).groupBy("shingle").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "shingle").limit(most).select("shingle").toPandas())
+    counted = docs.select("text").mapInArrow(run, kinds).groupBy("shingle").agg(F.sum("n").alias("n"))
+    with small_batches(docs.sparkSession, 4000):
+        rows = counted.orderBy(F.desc("n"), "shingle").limit(most).select("shingle").toPandas()
     return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
@@ -95,13 +98,14 @@ def described(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     ``digest`` names the set (null if empty), ``odd`` has a bit for each part of the
     space with an odd number of its shingles, ``fine`` likewise for more parts if the set
     is large, and ``keys`` holds the first quarter of the set. Of equal
-    sets in one batch only the first has keys.
+    sets in one task only the first has keys. ``mark`` tells rows apart by id and text.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         ordered = np.append(frequent, np.uint64(0))  # past the end, no hash is found but 0 itself
+        seen = set()
         for batch in batches:
-            rows, seen = [], set()
+            rows = []
             for found in shingle_sets(texts(batch)):
                 n = len(found)
                 if not n:
@@ -117,9 +121,10 @@ def described(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 rows.append((n, digest, odd_parts(found, PARTS).view(np.int64), fine, keys.view(np.int64)))
             yield [[r[i] for r in rows] for i in range(5)]
 
-    marked = docs.select("doc_id", "text", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("mark"))
-    return written(with_columns(marked, "n_shingles long, digest long, odd array<long>, fine binary, keys array<long>", run)
-                   .drop("text"), "shingle-sets")
+    marked = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("mark"))
+    with small_batches(docs.sparkSession):
+        return written(with_columns(marked, "n_shingles long, digest long, odd array<long>, fine binary, keys array<long>", run)
+                       .drop("text"), "shingle-sets")
 
 
 def _sized(sets: DataFrame, side: str) -> DataFrame:
@@ -158,10 +163,9 @@ def links(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of digests whose sets have a Jaccard similarity of 0.75 or more."""
     near = written(_finely_within_reach(pairs, sets), "near-pairs")
     wanted = near.select(F.col("a").alias("digest")).union(near.select("b")).distinct()
-    holders = written(sets.join(wanted, "digest").select("digest", "holder.*"), "text-holders")
-    marked = docs.select(F.col("doc_id").alias("id"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("crc"), "text")
-    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("crc") == F.col("mark"))
-    held = written(marked.join(sized_broadcast(holders, 200_000), same).select("digest", "text"), "near-texts")
+    holders = written(sets.join(wanted, "digest").select("digest", "mark"), "text-holders")
+    marked = docs.select(F.xxhash64("doc_id", "text").alias("mark"), "text")
+    held = written(marked.join(sized_broadcast(holders), "mark").select("digest", "text"), "near-texts")
     schema = arrow_schema("a long, b long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,12 +187,34 @@ def links(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def regions_of(keyed: DataFrame) -> DataFrame:
-    """(region, member, shared): the pivots that each set meets, and in how many of its keys."""
-    keys = keyed.select(F.explode("keys").alias("key"), "digest")
-    pivots = written(keys.groupBy("key").agg(F.min("digest").alias("region"), F.max("digest").alias("largest"))
-                     .where("region < largest").drop("largest"), "key-pivots")
-    return written(keys.join(pivots, "key").groupBy("region", F.col("digest").alias("member"))
-                   .agg(F.count("*").alias("shared")), "regions")
+    """(region, member, shared): the pivots that each set meets, and in how many of its keys.
+
+    The keys of many sets are taken in ``KEY_SLICES`` turns, so that only a part of them is
+    in shuffle files at a time.
+    """
+    slices = KEY_SLICES if keyed.count() > FEW_SETS else 1
+    found = []
+    for i in range(slices):
+        keys = keyed.select(F.explode("keys").alias("key"), "digest").where(F.pmod("key", F.lit(slices)) == i)
+        pivots = written(keys.groupBy("key").agg(F.min("digest").alias("region"), F.max("digest").alias("largest"))
+                         .where("region < largest").drop("largest"), "key-pivots")
+        found.append(written(keys.join(pivots, "key").groupBy("region", F.col("digest").alias("member"))
+                             .agg(F.count("*").alias("shared")), "regions"))
+    if slices == 1:
+        return found[0]
+    return written(reduce(DataFrame.union, found).groupBy("region", "member").agg(F.sum("shared").alias("shared")), "regions")
+
+
+def joined_groups(groups: DataFrame, linked: DataFrame) -> DataFrame:
+    """``groups`` (node, component) after the links (a, b) between their nodes.
+
+    Only the components that the links name are looked at again, not the links inside them.
+    """
+    a, b = (groups.select(F.col("node").alias(side), F.col("component").alias(f"group_{side}")) for side in "ab")
+    merged = connected_components(linked.join(a, "a").join(b, "b"), "group_a", "group_b")
+    merged = written(merged.select(F.col("node").alias("component"), F.col("component").alias("joined")), "joined-groups")
+    return written(groups.join(sized_broadcast(merged), "component", "left")
+                   .select("node", F.coalesce("joined", "component").alias("component")), "groups")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -202,16 +228,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     documents = described(docs, frequent_shingles(docs))
     sets = written(documents.where("digest is not null").groupBy("digest").agg(
         F.max("n_shingles").alias("n_shingles"), F.first("odd").alias("odd"), F.first("fine").alias("fine"),
-        F.min(F.struct("doc_id", "mark")).alias("holder")), "distinct-sets")
+        F.min("mark").alias("mark")), "distinct-sets")
     regions = regions_of(documents)
     home = (regions.where("member > region").groupBy(F.col("member").alias("a"))
             .agg(F.max_by("region", F.struct("shared", "region")).alias("b")))
     near = home.join(_sized(sets, "a"), "a").join(_sized(sets, "b"), "b").where(within_reach()).select("a", "b")
-    found, take = links(near, sets, docs), PIVOTS
+    first = written(connected_components(links(near, sets, docs), "a", "b"), "linked-sets")
+    groups = written(regions.select(F.col("member").alias("node")).distinct().join(first, "node", "left")
+                     .select("node", F.coalesce("component", "node").alias("component")), "groups")
+    take = PIVOTS
     while True:
-        groups = written(connected_components(found, "a", "b"), "groups")
-        members = regions.join(groups.withColumnRenamed("node", "member"), "member", "left").select(
-            "region", "member", F.coalesce("component", "member").alias("component"))
+        members = regions.join(groups.withColumnRenamed("node", "member"), "member").select("region", "member", "component")
         several = (members.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                    .where("low < high").select("region"))
         members = written(members.join(several, "region").join(_sized(sets, "a").withColumnRenamed("a", "member"), "member"),
@@ -224,7 +251,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                                  F.col("set_a").alias("set_b")), "pivots")
         pairs = (members.join(pivots, "region").where(F.expr("member > pivot and component != reached") & within_reach())
                  .select(F.col("member").alias("a"), F.col("pivot").alias("b")).distinct())
-        found = found.union(links(pairs, sets, docs))
+        groups = joined_groups(groups, links(pairs, sets, docs))
         regions = members.select("region", "member").join(
             pivots.select("region", F.col("pivot").alias("member")), ["region", "member"], "left_anti")
         take *= 4

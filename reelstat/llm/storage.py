@@ -46,9 +46,11 @@ def small_batches(spark: SparkSession, rows: int = 1000) -> AbstractContextManag
     return _setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
 
 
-def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+def sized_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows, else as it is.
 
-    Counting reads ``df``, so it should be a written table.
+    So whole texts that are joined with a few numbers stay where they are instead of going
+    through shuffle files. Counting reads ``df``, so it should be a written table of one or
+    two numbers a row.
     """
     return F.broadcast(df) if df.count() <= max_rows else df

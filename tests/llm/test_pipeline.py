@@ -58,3 +58,12 @@ def test_all_stages_take_an_empty_table(spark, table, folder):
     table(KINDS, []).write.parquet(f"{folder}/documents.parquet")
     found = corpus_pipeline.run(spark, folder)
     assert found.count() == 0 and found.columns == [*(c for c in table(KINDS, []).columns if c != "ids"), "ids"]
+
+
+def test_whole_texts_are_not_copied_to_find_groups(spark, table, folder, monkeypatch):
+    tables, write = [], corpus_pipeline.written
+    monkeypatch.setattr(corpus_pipeline, "written", lambda df, name: tables.append(df.columns) or write(df, name))
+    docs = rows((1, prose(1, 60)), (2, prose(1, 60)), (3, prose(2, 60)))
+    found = corpus_pipeline.drop_near_duplicates(spark, table(KINDS, docs), folder).collect()
+    assert {r.doc_id for r in found} == {1, 3}
+    assert tables and all("text" not in columns for columns in tables)
