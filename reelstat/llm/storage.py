@@ -1,49 +1,20 @@
-"""Intermediate tables in the shared checkpoint folder."""
+"""Intermediate tables of the corpus jobs, and how they are sent to Python and to joins."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.session import scratch_path
+from reelstat.operators.stored import fresh_folder, setting, written
 
-
-def fresh_folder(spark: SparkSession, name: str) -> str:
-    """A path of its own under the shared checkpoint folder; nothing is there yet."""
-    return scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet to shared storage and read back.
-
-    Later steps read the files instead of running the plan again, also after an
-    executor is lost. The shuffle files behind it are then no longer needed, and Spark
-    deletes them at once.
-    """
-    path = fresh_folder(df.sparkSession, name)
-    with _setting(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-@contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """A session setting for the jobs started here."""
-    usual = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, usual)
+__all__ = ["fresh_folder", "sized_broadcast", "small_batches", "written"]
 
 
 def small_batches(spark: SparkSession, rows: int = 1000) -> AbstractContextManager[None]:
     """Send Python ``rows`` rows at a time in jobs started here, for rows that hold whole texts."""
-    return _setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+    return setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
