@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelstat.functions.genres import distinct_genres
 from reelstat.operators.argmax import best_per_key, usable
 from reelstat.operators.dealing import dealt
 from reelstat.plans.catalogue import catalogue_genres, newest_rows, release_year
@@ -52,10 +53,19 @@ def user_genre_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def user_genre_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    pairs = _user_movie(ratings)
-    known = movies.select("movie_id").distinct()
-    totals = pairs.join(known, "movie_id", "left_semi").groupBy("user_id").agg(F.sum("c").alias("total"))
-    return (user_genre_counts(ratings, movies).join(totals, "user_id")
+    """Each user's ratings by genre.
+
+    A null genre stands for all of a movie's ratings, so one grouping also gives the
+    user's total. All rows of a user are in one task by then.
+    """
+    genres = newest_rows(movies, ("genres",)).select("movie_id", distinct_genres(F.col("genres")).alias("genres"))
+    # Both sides are dealt alike, or Spark would keep the fewer tasks of the catalogue.
+    listed = dealt(_user_movie(ratings), ["movie_id"], ratings).join(dealt(genres, ["movie_id"], ratings), "movie_id")
+    every = F.explode(F.array_append("genres", F.lit(None).cast("string"))).alias("genre")
+    counts = (dealt(listed, ["user_id"], ratings).select("user_id", every, "c", "k", "s").groupBy("user_id", "genre")
+              .agg(F.sum("c").alias("n_ratings"), F.sum("k").alias("k"), F.sum("s").alias("s")))
+    total = F.max(F.when(F.col("genre").isNull(), F.col("n_ratings"))).over(Window.partitionBy("user_id"))
+    return (counts.withColumn("total", total).where("genre is not null")
             .select("user_id", "genre", "n_ratings", (F.col("n_ratings") / F.col("total")).alias("share"),
                     (F.col("s") / F.col("k")).alias("avg_rating")))
 
