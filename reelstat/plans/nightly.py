@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstat.operators.argmax import usable
+from reelstat.operators.dealing import dealt
 from reelstat.plans import reports
 from reelstat.plans.exports import MERGE_RATING_EXPORTS_SQL
 from reelstat.plans.favourites import likes_per_movie
@@ -23,8 +24,9 @@ def movie_report(store: DataFrame, catalogue: DataFrame) -> DataFrame:
     of movies at each user count, so movies are never sorted in one place.
     """
     counted = store.where(usable(F.col("rating")))
+    by_user = dealt(store.select("user_id", "movie_id", "rating"), ["user_id"], store)
     figures = counted.groupBy("movie_id").agg(F.count("*").alias("n_users"), F.avg("rating").alias("avg_rating"))
-    report = (catalogue.select("movie_id", "title").join(figures, "movie_id", "left").join(likes_per_movie(store), "movie_id", "left")
+    report = (catalogue.select("movie_id", "title").join(figures, "movie_id", "left").join(likes_per_movie(by_user), "movie_id", "left")
               .withColumns({c: F.coalesce(c, F.lit(0).cast("long")) for c in ("n_users", "likes")}))
     above = Window.orderBy(F.desc("n_users")).rowsBetween(Window.unboundedPreceding, -1)
     ranks = report.groupBy("n_users").agg(F.count("*").alias("movies")).select(
