@@ -1,23 +1,28 @@
 """Encode many texts with a byte-level tokenizer of the tokenizers library.
 
-Such a tokenizer never joins a space with the visible character before it. Texts
-are cut there, every distinct piece goes to the library once, and the ids of a
-text are those of its pieces in a row: the same ids as for the whole text.
+Such a tokenizer never joins white space with the visible character before it. Texts
+are cut there, at spaces and line ends, every distinct piece goes to the library once,
+and the ids of a text are those of its pieces in a row: the same ids as for the whole text.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 from itertools import chain
+from string import punctuation
 
 import numpy as np
 from tokenizers import Tokenizer
 
 BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
+LINE_END = re.compile(r"\n(?<=\S\n)")
+BLANKS = re.compile(r" (?:(?<=\s )|\n)")  # a space after white space or before a line end
 # How such a tokenizer writes bytes: visible ones as themselves, the others as the letters from 256 on.
 HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
 WRITTEN = {b: 256 + i for i, b in enumerate(HIDDEN)}
+LETTERS = "".join(chr(WRITTEN.get(b, b)) for b in range(256))
 SPACE_PAIRS = [chr(c) + " " for c in range(0x3001) if chr(c).isspace()]
 ASCII_PAIRS = [pair for pair in SPACE_PAIRS if pair.isascii()]
 
@@ -94,40 +99,50 @@ class TextEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = [len(t) for t in vocabulary]  # a character stands for a byte
-        self.stops = {stop: vocabulary[stop] for stop in ".,;:!?" if stop in vocabulary}
+        self.merged = lru_cache(10_000)(self._merged)
         self.whole = PieceTable(lambda new: in_a_row([self._ids(p) for p in new]))
-        self.spaced = PieceTable(self.after_space)
+        self.cut = PieceTable(lambda new: self.pieces([p if p[0] == "\n" else " " + p for p in new]))
         self.most_pieces = most_pieces
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    def after_space(self, words: list[str], at_once: int = 200) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of words that each follow a space.
+    def _merged(self, written: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(written)]
 
-        Latin letters are never split before pairs are merged, nor joined with a stop or
-        comma after them, so such words go to the library's model directly. The others go
-        through the whole tokenizer, many in one text; the bytes that each token covers
-        tell where a word ends.
+    def after_space(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words that each follow a space."""
+        return self.pieces([" " + word for word in words])
+
+    def pieces(self, pieces: list[str], at_once: int = 200) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of pieces that each begin with a space or line end and end with a visible character.
+
+        Latin letters are never split before pairs are merged, nor joined with a line end
+        before them or punctuation after them, so such parts go to the library's model
+        directly. The other pieces go through the whole tokenizer, many in one text; the
+        bytes that each token covers tell where a piece ends.
         """
-        merge, space, stops = self.tokenizer.model.tokenize, chr(WRITTEN[32]), self.stops
+        merge, merged, space, line_end = self.tokenizer.model.tokenize, self.merged, LETTERS[32], LETTERS[10]
         out: list[list[int]] = []
         rest = []
-        for word in words:
-            stop = stops.get(word[-1:])
-            letters = word if stop is None else word[:-1]
-            if letters.isascii() and letters.isalpha():
+        for piece in pieces:
+            word = piece.rstrip(punctuation)
+            letters = word[1:]
+            if not letters.isalpha() or not letters.isascii() and max(letters) >= "\u0250":
+                rest.append(len(out))
+                out.append([])
+                continue
+            if not letters.isascii():
+                letters = letters.encode().decode("latin-1").translate(LETTERS)
+            if piece[0] == " ":
                 ids = [t.id for t in merge(space + letters)]
-            elif letters.isalpha() and max(letters) < "\u0250":
-                ids = [t.id for t in merge(space + letters.encode().decode("latin-1").translate(WRITTEN))]
             else:
-                rest.append(len(out))
-                ids = stop = None
-            if stop is not None:
-                ids.append(stop)
+                ids = merged(line_end) + [t.id for t in merge(letters)]
+            if len(word) < len(piece):
+                ids += merged(piece[len(word):])
             out.append(ids)
         for i in range(0, len(rest), at_once):
-            part = [f" {words[j]}" for j in rest[i:i + at_once]]
+            part = [pieces[j] for j in rest[i:i + at_once]]
             ids = self._ids("".join(part))
             ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum([len(p.encode()) for p in part])) + 1
             ids, start = ids.tolist(), 0
@@ -137,7 +152,7 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of whole texts, as the library returns them without special tokens."""
-        for table in (self.whole, self.spaced):
+        for table in (self.whole, self.cut):
             if len(table) > self.most_pieces:
                 table.forget()
         rows = []
@@ -145,14 +160,13 @@ class TextEncoder:
             if self.special and self.special.search(text):
                 rows.append((self._ids(text), None))
                 continue
-            first, *words = text.split(" ")
-            if not first or text[-1].isspace() or any(
-                    pair in text for pair in (ASCII_PAIRS if text.isascii() else SPACE_PAIRS)):
-                # A space after white space belongs to what stands before it.
+            if not text or text[0] == " " or text[-1].isspace() or BLANKS.search(text):
+                # Such spaces belong to what stands before them.
                 rows.append((None, self.whole.numbers(BEFORE_SPACE.split(text) if text else [])))
             else:
-                rows.append((self.whole.numbers([first]), self.spaced.numbers(words)))
+                first, *rest = LINE_END.sub(" \n", text).split(" ")
+                rows.append((self.whole.numbers([first]), self.cut.numbers(rest)))
         self.whole.settle()
-        self.spaced.settle()
+        self.cut.settle()
         return [a if b is None else self.whole.joined(b) if a is None else
-                np.concatenate([self.whole.joined(a), self.spaced.joined(b)]) for a, b in rows]
+                np.concatenate([self.whole.joined(a), self.cut.joined(b)]) for a, b in rows]

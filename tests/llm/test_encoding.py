@@ -40,6 +40,15 @@ def test_text_encoder_equals_the_library(description, special):
     assert [e.tolist() for e in encoder.encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_words_at_line_ends_are_encoded_once(description):
+    encoder, library = TextEncoder(description), Tokenizer.from_str(description)
+    words = ["one", "déjà", "two.", "three!?", "4th"]
+    texts = [f"start {a}\n{b} end" for a in words for b in words] + ["start one \ntwo", "start one\n\n\ttwo\r\n four"]
+    assert [e.tolist() for e in encoder.encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    # Each word once after a space and once after a line end, not once for each pair of words.
+    assert len(encoder.cut) <= 2 * len(words) + 5
+
+
 def test_piece_encoder_equals_the_library_and_decodes(tokenizers):
     path = pieces.model_path(f"{tokenizers}/piece_bpe_32k.model")
     library, vocabulary = sentencepiece.SentencePieceProcessor(model_file=path), pieces.Vocabulary.load(path)
