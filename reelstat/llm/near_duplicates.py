@@ -112,7 +112,7 @@ def described(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                     rows.append((0, None, None, None, []))
                     continue
                 digest = int(mixed(found).sum(dtype=np.uint64).view(np.int64))
-                fine = odd_parts(found, 1 << (4 * n - 1).bit_length()).tobytes() if 4 * n > PARTS else None
+                fine = odd_parts(found, 1 << (n - 1).bit_length()).tobytes() if n > PARTS else None
                 keys = np.zeros(0, np.uint64)
                 if digest not in seen:
                     seen.add(digest)
@@ -127,9 +127,18 @@ def described(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                        .drop("text"), "shingle-sets")
 
 
-def _sized(sets: DataFrame, side: str) -> DataFrame:
-    """The sets as one side of a pair: their digest ``side``, and ``set_<side>`` to compare them by."""
-    return sets.select(F.col("digest").alias(side), F.struct("n_shingles", "odd").alias(f"set_{side}"))
+def with_sets(rows: DataFrame, side: str, sets: DataFrame) -> DataFrame:
+    """``rows`` with ``set_<side>``, by which the set that their column ``side`` names is compared.
+
+    ``rows`` should be a written table of a few numbers a row. Unless they are very many
+    they go to the sets, whose odd parts then need not go through shuffle files.
+    """
+    sized = sets.select(F.col("digest").alias(side), F.struct("n_shingles", "odd").alias(f"set_{side}"))
+    return sized.join(sized_broadcast(rows), side)
+
+
+def _digests(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()
 
 
 def within_reach() -> Column:
@@ -161,9 +170,11 @@ def _finely_within_reach(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def links(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of digests whose sets have a Jaccard similarity of 0.75 or more."""
-    near = written(_finely_within_reach(pairs, sets), "near-pairs")
-    wanted = near.select(F.col("a").alias("digest")).union(near.select("b")).distinct()
-    holders = written(sets.join(wanted, "digest").select("digest", "mark"), "text-holders")
+    pairs = written(pairs, "possible-pairs")
+    named = written(_digests(pairs), "paired-digests")
+    paired = written(sets.select("digest", "n_shingles", "fine", "mark").join(sized_broadcast(named), "digest"), "paired-sets")
+    near = written(_finely_within_reach(pairs, paired), "near-pairs")
+    holders = written(paired.join(_digests(near), "digest").select("digest", "mark"), "text-holders")
     marked = docs.select(F.xxhash64("doc_id", "text").alias("mark"), "text")
     held = written(marked.join(sized_broadcast(holders), "mark").select("digest", "text"), "near-texts")
     schema = arrow_schema("a long, b long")
@@ -230,9 +241,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.max("n_shingles").alias("n_shingles"), F.first("odd").alias("odd"), F.first("fine").alias("fine"),
         F.min("mark").alias("mark")), "distinct-sets")
     regions = regions_of(documents)
-    home = (regions.where("member > region").groupBy(F.col("member").alias("a"))
-            .agg(F.max_by("region", F.struct("shared", "region")).alias("b")))
-    near = home.join(_sized(sets, "a"), "a").join(_sized(sets, "b"), "b").where(within_reach()).select("a", "b")
+    home = written(regions.where("member > region").groupBy(F.col("member").alias("a"))
+                   .agg(F.max_by("region", F.struct("shared", "region")).alias("b")), "homes")
+    homes = with_sets(written(home.select("b").distinct(), "home-digests"), "b", sets)
+    near = with_sets(home, "a", sets).join(homes, "b").where(within_reach()).select("a", "b")
     first = written(connected_components(links(near, sets, docs), "a", "b"), "linked-sets")
     groups = written(regions.select(F.col("member").alias("node")).distinct().join(first, "node", "left")
                      .select("node", F.coalesce("component", "node").alias("component")), "groups")
@@ -241,19 +253,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         members = regions.join(groups.withColumnRenamed("node", "member"), "member").select("region", "member", "component")
         several = (members.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                    .where("low < high").select("region"))
-        members = written(members.join(several, "region").join(_sized(sets, "a").withColumnRenamed("a", "member"), "member"),
-                          "open-regions")
+        members = written(members.join(several, "region"), "open-regions")
         if members.isEmpty():
             break
         place = F.row_number().over(Window.partitionBy("region").orderBy("member"))
         pivots = written(members.withColumn("place", place).where(F.col("place") <= take)
-                         .select("region", F.col("member").alias("pivot"), F.col("component").alias("reached"),
-                                 F.col("set_a").alias("set_b")), "pivots")
-        pairs = (members.join(pivots, "region").where(F.expr("member > pivot and component != reached") & within_reach())
-                 .select(F.col("member").alias("a"), F.col("pivot").alias("b")).distinct())
+                         .select("region", F.col("member").alias("b"), F.col("component").alias("reached")), "pivots")
+        pairs = (with_sets(members.withColumnRenamed("member", "a"), "a", sets).join(with_sets(pivots, "b", sets), "region")
+                 .where(F.expr("a > b and component != reached") & within_reach()).select("a", "b").distinct())
         groups = joined_groups(groups, links(pairs, sets, docs))
         regions = members.select("region", "member").join(
-            pivots.select("region", F.col("pivot").alias("member")), ["region", "member"], "left_anti")
+            pivots.select("region", F.col("b").alias("member")), ["region", "member"], "left_anti")
         take *= 4
     grouped = documents.select("doc_id", "n_shingles", "digest").join(
         groups.withColumnRenamed("node", "digest"), "digest", "left").withColumn("component", F.coalesce("component", "digest"))

@@ -75,6 +75,21 @@ def test_long_texts_without_links_are_ruled_out_before_their_texts_are_read(tabl
     assert len(compared) == 1
 
 
+def test_sets_are_stored_once_however_many_regions_stay_open(table, monkeypatch):
+    stored, write = [], near_duplicates.written
+
+    def spy(df, name):
+        stored.append((name, "odd" in df.schema.simpleString()))
+        return write(df, name)
+
+    monkeypatch.setattr(near_duplicates, "written", spy)
+    passage = prose(7, 60)
+    rows = [(i, f"{passage} {prose(100 + i, 60)}") for i in range(12)]
+    assert {r.component_id for r in near_duplicates.near_duplicates(table("doc_id long, text string", rows)).collect()} == set(range(12))
+    assert "open-regions" in [name for name, _ in stored]
+    assert [name for name, whole in stored if whole] == ["shingle-sets", "distinct-sets"]
+
+
 def test_contamination_finds_copies_and_edited_copies_only(table):
     items = [(i, prose(i + 200, 30)) for i in range(5)] + [(8, "too short"), (9, None)]
     docs = [(0, prose(1, 300)), (1, f"{prose(2, 100)} {items[0][1].upper()}! {prose(3, 100)}"),
